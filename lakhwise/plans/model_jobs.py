@@ -126,7 +126,11 @@ def _score_test(ft, fitted):
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """300 trees (depth up to Spark's limit of 30), seed 42; test rows scored."""
+    """Random forest (bootstrap rows, all inputs per split, seed 42); test rows scored.
+
+    Uses ``models.FOREST_PRESET``; ``models.FULL_DEPTH_FOREST`` holds the 300-tree,
+    full-depth settings for clusters sized for them.
+    """
     ft, train, prep = _prep(spark, data_dir)
     fitted = models.fit_forest(train, SPEC, prep)
     fitted.model.write().overwrite().save(output_path(spark, "models", "random_forest"))

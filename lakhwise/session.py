@@ -16,7 +16,8 @@ OUTPUT_DIR_KEY = "lakhwise.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "lakhwise",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create or get a session with the settings the jobs rely on.
 
     UTC session time, ANSI SQL, adaptive execution (partition coalescing and
@@ -32,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "lakhwise",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
