@@ -27,7 +27,8 @@ def pearson(a: str | Column, b: str | Column) -> Column:
     """
     a, b = _col(a), _col(b)
     r = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip NULL, so clamp only a defined value.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pair_count(a: str | Column, b: str | Column) -> Column:

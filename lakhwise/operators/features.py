@@ -91,9 +91,13 @@ class Preprocessing:
 
     @classmethod
     def fit(cls, train: DataFrame, spec: FeatureSpec) -> "Preprocessing":
-        nf = {r["name"]: r["fill"] for r in numeric_fills(train, spec.numeric).collect()}
-        cf = {r["name"]: r["fill"] for r in categorical_fills(train, spec.categorical).collect()}
+        nf, cf = {}, {}
         labels: dict[str, list[str]] = {c: [] for c in spec.categorical}
+        if spec.numeric:
+            nf = {r["name"]: r["fill"] for r in numeric_fills(train, spec.numeric).collect()}
+        if not spec.categorical:
+            return cls(spec, {c: nf.get(c) for c in spec.numeric}, {}, labels)
+        cf = {r["name"]: r["fill"] for r in categorical_fills(train, spec.categorical).collect()}
         lab = training_labels(train, spec.categorical)
         sizes = {r["name"]: r["k"] for r in lab.groupBy("name").agg(F.count(F.lit(1)).alias("k")).collect()}
         too_many = [c for c, k in sizes.items() if k > MAX_LABELS_PER_INPUT]

@@ -11,6 +11,7 @@ schema, never inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -29,7 +30,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
+# A quoted empty cell is read as this marker and turned back into '' (an unquoted
+# empty cell is NULL); the reader would otherwise make both NULL.
+_EMPTY_MARK = "\u0001empty\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV folder with a declared schema."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("mode", "FAILFAST").schema(schema).csv(path))
+    df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+          .option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST").schema(schema).csv(path))
+    return df.select(*[F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                       for f in schema.fields])
