@@ -97,17 +97,22 @@ class Preprocessing:
             nf = {r["name"]: r["fill"] for r in numeric_fills(train, spec.numeric).collect()}
         if not spec.categorical:
             return cls(spec, {c: nf.get(c) for c in spec.numeric}, {}, labels)
-        cf = {r["name"]: r["fill"] for r in categorical_fills(train, spec.categorical).collect()}
-        lab = training_labels(train, spec.categorical)
-        sizes = {r["name"]: r["k"] for r in lab.groupBy("name").agg(F.count(F.lit(1)).alias("k")).collect()}
-        too_many = [c for c, k in sizes.items() if k > MAX_LABELS_PER_INPUT]
-        if too_many:
-            raise ValueError(f"too many distinct labels to one-hot encode: {too_many}")
-        for r in lab.collect():
-            labels[r["name"]].append(r["label"])
+        # One job: training rows per (input, label); model-sized, bounded below.
+        lv = long_values(train, spec.categorical, "string").filter(F.col("value").isNotNull())
+        counts = lv.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+        limit = MAX_LABELS_PER_INPUT * len(spec.categorical) + 1
+        rows = counts.limit(limit).collect()
+        if len(rows) >= limit:
+            raise ValueError("too many distinct labels to one-hot encode")
+        for r in rows:
+            labels[r["name"]].append(r["value"])
+            best = cf.get(r["name"])
+            # Most frequent label; the smallest (code-point order) wins a tie.
+            if best is None or (-r["n"], r["value"]) < (-best[1], best[0]):
+                cf[r["name"]] = (r["value"], r["n"])
+        cf = {c: v[0] for c, v in cf.items()}
         for c in labels:
-            # Code-point order, as Spark and Python order strings.
-            labels[c].sort(key=lambda s: s.encode("utf-8"))
+            labels[c].sort()
         return cls(spec, {c: nf.get(c) for c in spec.numeric},
                    {c: cf.get(c) for c in spec.categorical}, labels)
 

@@ -55,19 +55,18 @@ def corr_with_target(df: DataFrame, features: list[str], target: str) -> DataFra
 def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """(col_a, col_b, corr) for every ordered pair, nulls skipped pair by pair.
 
-    Only the upper triangle is aggregated (one scan), then mirrored.
+    Only the upper triangle is aggregated (one scan); the one-row result is
+    mirrored into all ordered pairs by a single projection.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    names = [f"p{i}" for i in range(len(pairs))]
+    names = {}
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            names[(a, b)] = names[(b, a)] = f"p{len(names)}"
     row = df.agg(*[pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(n)
-                   for (a, b), n in zip(pairs, names)])
-    spark = df.sparkSession
-    index = spark.createDataFrame([(n, a, b) for (a, b), n in zip(pairs, names)],
-                                  "pair string, col_a string, col_b string")
-    long = row.unpivot([], names, "pair", "corr").join(F.broadcast(index), "pair")
-    mirrored = long.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
-    return long.select("col_a", "col_b", "corr").unionByName(mirrored)
+                   for (a, b), n in names.items() if cols.index(a) <= cols.index(b)])
+    cells = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(names[(a, b)]).alias("corr"))
+             for a in cols for b in cols]
+    return row.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
 def labelled_values(df: DataFrame, dims: list[str], target: str) -> DataFrame:

@@ -444,3 +444,17 @@ def feature_table_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
 
 FEATURE_TABLE_CSV_ROUNDTRIP_SQL = BUILD_FEATURE_TABLE_SQL
 
+
+
+STREAM_LISTING_QUALITY_SQL = f"""
+WITH t AS (SELECT count(*) AS rows, {_null_cells_sql('car_listings', _ALL)} AS null_cells,
+                  count_if(Selling_Price < 0 OR Present_Price < 0 OR Driven_kms < 0) AS negative_values,
+                  count_if(Year > 2026) AS future_rows,
+                  count_if(Selling_Price > Present_Price) AS above_showroom FROM car_listings),
+d AS (SELECT count(*) AS distinct_rows FROM (
+        SELECT DISTINCT listed_at, Car_Name, Year, Selling_Price, Present_Price, Driven_kms,
+               Fuel_Type, Selling_type, Transmission, Owner FROM car_listings))
+SELECT rows, rows - distinct_rows AS repeats, CAST(null_cells AS BIGINT) AS null_cells, negative_values,
+       future_rows, above_showroom, negative_values > 0 OR future_rows > 0 AS unusual_found
+FROM t, d
+"""

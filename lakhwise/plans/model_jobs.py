@@ -104,6 +104,19 @@ def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, raw_name string, name string")
 
 
+FEATURE_NAMES_SQL = f"""
+WITH {FEATURE_TABLE_CTE}, t AS (SELECT * FROM ft WHERE {TRAIN_FILTER}),
+n AS (SELECT 1 AS grp, 1 AS pos, 'num__Present_Price' AS raw_name UNION ALL
+      SELECT 1, 2, 'num__Driven_kms' UNION ALL SELECT 1, 3, 'num__Owner' UNION ALL
+      SELECT 1, 4, 'num__Car_Age' UNION ALL
+      {" UNION ALL ".join(f"SELECT DISTINCT {2 + i}, 0, 'cat__{c}_' || {c} FROM t WHERE {c} IS NOT NULL"
+                          for i, c in enumerate(CATEGORICAL_INPUTS))})
+SELECT CAST(row_number() OVER (ORDER BY grp, pos, raw_name) AS INTEGER) AS position, raw_name,
+       substr(raw_name, strpos(raw_name, '__') + 2) AS name
+FROM n
+"""
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ft, _, prep = _prep(spark, data_dir)
     return ft.select("row_id", prep.feature_array().alias("features"),

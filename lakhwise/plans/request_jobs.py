@@ -9,6 +9,7 @@ from lakhwise.operators.features import training_rows
 from lakhwise.operators.linear_run import LinearRun
 from lakhwise.plans.common import FEATURE_TABLE_CTE, TRAIN_FILTER, features
 from lakhwise.plans.run_jobs import _terms_score_sql
+from lakhwise.plans.stats_jobs import INDIAN_DIGITS_SQL, PRICE_LABEL_SQL
 from lakhwise.session import output_path
 from lakhwise.sources.tables import read_table
 
@@ -134,6 +135,19 @@ def smoke_score_check(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_
     return scoring.smoke_cases(spark, load_run(spark, data_dir, run_id))
 
 
+SMOKE_SCORE_CHECK_SQL = f"""
+WITH c AS (SELECT * FROM (VALUES ('default', 6.0, 30000, 0, 5, 'Petrol', 'Dealer', 'Manual'),
+                                 ('dearer', 25.0, 30000, 0, 5, 'Diesel', 'Dealer', 'Automatic'))
+           t(case_name, Present_Price, Driven_kms, Owner, Car_Age, Fuel_Type, Selling_type, Transmission)),
+s AS ({_terms_score_sql('c')}),
+b AS (SELECT prediction AS base FROM s WHERE case_name = 'default')
+SELECT case_name AS "case", prediction, CAST(round_even(prediction * 100000, 0) AS BIGINT) AS rupees,
+       CASE WHEN case_name = 'dearer' THEN prediction > base END AS higher
+FROM s, b
+WHERE EXISTS (SELECT 1 FROM model_terms WHERE run_id = 1 AND Feature = 'intercept')
+"""
+
+
 def what_if_rescore(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
     return scoring.what_if(_requests(spark, data_dir), load_run(spark, data_dir, run_id))
 
@@ -165,3 +179,20 @@ FROM s LEFT JOIN m ON true
 
 def format_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.summary_labels(_requests(spark, data_dir))
+
+
+FORMAT_SUMMARY_SQL = f"""
+WITH {REQUESTS_CTE},
+d AS (SELECT *, CAST(abs(CAST(round_even(Present_Price * 100000, 0) AS BIGINT)) AS VARCHAR) AS d,
+             CAST(round_even(Present_Price * 100000, 0) AS BIGINT) AS rupees,
+             {PRICE_LABEL_SQL.format(x='Present_Price')} AS price_label FROM req)
+SELECT request_id, format('{{:,}}', Driven_kms) || ' km' AS kms_label,
+       CAST(Car_Age AS VARCHAR) || ' years' AS age_label, price_label,
+       'You selected ' || price_label || ' (₹' || CASE WHEN rupees < 0 THEN '-' ELSE '' END
+         || ({INDIAN_DIGITS_SQL}) || ') · you can go up to ₹3.00 Crore' AS caption
+FROM d
+"""
+
+STREAM_SCORE_REQUESTS_SQL = f"""
+SELECT request_id, valid, reasons, prediction, band_low, band_high FROM ({SCORE_REQUEST_TABLE_SQL})
+"""

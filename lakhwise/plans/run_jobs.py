@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakhwise.operators import evaluation, explain, selection
 from lakhwise.operators.linear_run import LinearRun
 from lakhwise.plans.common import FEATURE_TABLE_CTE, features
+from lakhwise.plans.stats_jobs import histogram_sql
 from lakhwise.session import output_path
 from lakhwise.sources.tables import read_table
 
@@ -94,6 +95,12 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.residual_histogram(_log(spark, data_dir), 20)
 
 
+RESIDUAL_HISTOGRAM_SQL = f"""
+WITH {LOG_CTE},
+{histogram_sql("SELECT run_id, a - p AS x FROM log WHERE a IS NOT NULL AND p IS NOT NULL", 20, "run_id")}
+"""
+
+
 def parity_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.parity_series(_log(spark, data_dir))
 
@@ -338,3 +345,4 @@ BATCH_PREDICT_LISTINGS_SQL = f"""
 WITH {FEATURE_TABLE_CTE}, s AS ({_terms_score_sql('ft')})
 SELECT row_id, prediction FROM s
 """
+

@@ -221,3 +221,73 @@ def explore_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [hist, dens, scat, box_long, corr, means])
 
 
+
+
+def histogram_sql(values: str, bins: int, key: str | None = None) -> str:
+    """CTEs and SELECT for equal-width bins over [min, max] of ``values``.
+
+    ``values`` is a query with a column ``x`` (and ``key`` when bins are per key).
+    """
+    k = f"{key}, " if key else ""
+    on_key = f"v.{key} = w.{key}" if key else "true"
+    c_key = f" AND c.{key} = w.{key}" if key else ""
+    return f"""
+v AS ({values}),
+r AS (SELECT {k}min(x) AS lo0, max(x) AS hi0 FROM v GROUP BY ALL),
+w AS (SELECT {k}CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             (CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END
+              - CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END) / {bins} AS w FROM r),
+c AS (SELECT {"v." + key + ", " if key else ""}
+             least(greatest(CAST(floor((v.x - w.lo) / w.w) AS INTEGER) + 1, 1), {bins}) AS bin,
+             count(*) AS n
+      FROM v JOIN w ON {on_key} GROUP BY ALL),
+g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, {bins} + 1))
+SELECT {"w." + key + ", " if key else ""}g.bin AS bin, w.lo + (g.bin - 1) * w.w AS lower,
+       w.lo + g.bin * w.w AS upper, coalesce(c.n, 0) AS count
+FROM w CROSS JOIN g LEFT JOIN c ON c.bin = g.bin{c_key}"""
+
+
+PRICE_HISTOGRAM_SQL = f"""
+WITH {FEATURE_TABLE_CTE},
+{histogram_sql("SELECT Selling_Price AS x FROM ft WHERE Selling_Price IS NOT NULL", 25)}
+"""
+
+SCATTER_CELLS_SQL = f"""
+WITH {FEATURE_TABLE_CTE},
+p AS (SELECT Fuel_Type, Present_Price AS x, Selling_Price AS y FROM ft
+      WHERE Fuel_Type IS NOT NULL AND Present_Price IS NOT NULL AND Selling_Price IS NOT NULL),
+r0 AS (SELECT min(x) AS xl0, max(x) AS xh0, min(y) AS yl0, max(y) AS yh0 FROM p),
+r AS (SELECT CASE WHEN xl0 = xh0 THEN xl0 - 0.5 ELSE xl0 END AS xl,
+             CASE WHEN xl0 = xh0 THEN xh0 + 0.5 ELSE xh0 END AS xh,
+             CASE WHEN yl0 = yh0 THEN yl0 - 0.5 ELSE yl0 END AS yl,
+             CASE WHEN yl0 = yh0 THEN yh0 + 0.5 ELSE yh0 END AS yh FROM r0)
+SELECT Fuel_Type,
+       least(greatest(CAST(floor((x - xl) / ((xh - xl) / 50)) AS INTEGER) + 1, 1), 50) AS x_bin,
+       least(greatest(CAST(floor((y - yl) / ((yh - yl) / 50)) AS INTEGER) + 1, 1), 50) AS y_bin,
+       count(*) AS count
+FROM p, r GROUP BY ALL
+"""
+
+# Indian digit grouping without look-ahead: pairs are marked on the reversed
+# leading digits, then the text is turned back.
+INDIAN_DIGITS_SQL = """CASE WHEN length(d) <= 3 THEN d ELSE
+  reverse(rtrim(regexp_replace(reverse(substr(d, 1, length(d) - 3)), '(\\d\\d)', '\\1,', 'g'), ','))
+  || ',' || substr(d, length(d) - 2) END"""
+
+FORMAT_RUPEES_SQL = f"""
+WITH {FEATURE_TABLE_CTE},
+r AS (SELECT row_id, CAST(round_even(Selling_Price * 100000, 0) AS BIGINT) AS rupees FROM ft),
+d AS (SELECT *, CAST(abs(rupees) AS VARCHAR) AS d FROM r)
+SELECT row_id, rupees,
+       CASE WHEN rupees IS NULL THEN NULL
+            ELSE '₹' || CASE WHEN rupees < 0 THEN '-' ELSE '' END || ({INDIAN_DIGITS_SQL}) END AS text
+FROM d
+"""
+
+PRICE_LABEL_SQL = ("CASE WHEN {x} >= 100 THEN '₹' || printf('%.2f', {x} / 100) || ' Crore' "
+                   "ELSE '₹' || printf('%.2f', {x}) || ' Lakh' END")
+
+FORMAT_PRICE_SQL = f"""
+WITH {FEATURE_TABLE_CTE}
+SELECT row_id, {PRICE_LABEL_SQL.format(x='Selling_Price')} AS label FROM ft
+"""
