@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakhwise.config import CATEGORY_DIMENSIONS
 from lakhwise.operators import evaluation, explain, selection
 from lakhwise.operators.linear_run import LinearRun
 from lakhwise.plans.common import FEATURE_TABLE_CTE, features
@@ -346,3 +347,44 @@ WITH {FEATURE_TABLE_CTE}, s AS ({_terms_score_sql('ft')})
 SELECT row_id, prediction FROM s
 """
 
+
+
+
+def residual_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's logged error per label of fuel type, seller type and transmission.
+
+    Distinct log entries with both prices join the listing feed on ``row_id``
+    (only the id and the three labels are read from the feed). The join key is
+    the listing, not the run, so the run holding a third of the log does not
+    skew it; ad-hoc entries (no listing) drop out. Per (run, variable, label):
+    n, MAE and bias = mean(actual - predicted).
+    """
+    log = evaluation.clean_log(_log(spark, data_dir))
+    errors = (log.filter(F.col(evaluation.ACTUAL).isNotNull() & F.col(evaluation.PREDICTED).isNotNull()
+                         & F.col("row_id").isNotNull())
+              .select("run_id", "row_id",
+                      (F.col(evaluation.ACTUAL) - F.col(evaluation.PREDICTED)).alias("error")))
+    feed = read_table(spark, data_dir, "car_listings").select("row_id", *CATEGORY_DIMENSIONS)
+    j = errors.join(feed, "row_id")
+    lv = (j.select("run_id", "error", *CATEGORY_DIMENSIONS)
+          .unpivot(["run_id", "error"], CATEGORY_DIMENSIONS, "variable", "label")
+          .filter(F.col("label").isNotNull()))
+    return lv.groupBy("run_id", "variable", "label").agg(
+        F.count(F.lit(1)).cast("long").alias("n"), F.avg(F.abs("error")).alias("MAE"),
+        F.avg("error").alias("bias"))
+
+
+RESIDUAL_BY_CATEGORY_SQL = """
+WITH log AS (
+  SELECT pred_id, any_value(run_id) AS run_id, any_value(row_id) AS row_id,
+         any_value(CASE WHEN isnan(Actual_Selling_Price) THEN NULL ELSE Actual_Selling_Price END) AS a,
+         any_value(CASE WHEN isnan(Predicted_Selling_Price) THEN NULL ELSE Predicted_Selling_Price END) AS p
+  FROM price_predictions GROUP BY pred_id),
+e AS (SELECT run_id, row_id, a - p AS error FROM log WHERE a IS NOT NULL AND p IS NOT NULL AND row_id IS NOT NULL),
+j AS (SELECT e.run_id, e.error, l.Fuel_Type, l.Selling_type, l.Transmission FROM e JOIN car_listings l USING (row_id)),
+u AS (SELECT run_id, error, 'Fuel_Type' AS variable, Fuel_Type AS label FROM j UNION ALL
+      SELECT run_id, error, 'Selling_type', Selling_type FROM j UNION ALL
+      SELECT run_id, error, 'Transmission', Transmission FROM j)
+SELECT run_id, variable, label, count(*) AS n, avg(abs(error)) AS MAE, avg(error) AS bias
+FROM u WHERE label IS NOT NULL GROUP BY run_id, variable, label
+"""

@@ -184,6 +184,33 @@ def format_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.select("row_id", formats.price_label(TARGET).alias("label"))
 
 
+def price_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depreciation curve: asking price by vehicle age over the feature table.
+
+    Per non-null Car_Age: listings, mean and exact quartiles of the asking price,
+    and the mean share of the showroom price retained (asking / showroom, over
+    rows with a positive showroom price).
+    """
+    ft = features(spark, data_dir).filter(F.col("Car_Age").isNotNull())
+    y = F.col(TARGET)
+    share = F.when(F.col("Present_Price") > 0, y / F.col("Present_Price"))
+    q = F.percentile(y, [0.25, 0.5, 0.75])
+    out = ft.groupBy("Car_Age").agg(F.count(F.lit(1)).cast("long").alias("n"), F.avg(y).alias("mean_price"),
+                                    q.alias("q"), F.avg(share).alias("retained_share"))
+    return out.select("Car_Age", "n", "mean_price", F.col("q")[0].alias("q1"),
+                      F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "retained_share")
+
+
+PRICE_BY_AGE_SQL = f"""
+WITH {FEATURE_TABLE_CTE}
+SELECT Car_Age, count(*) AS n, avg(Selling_Price) AS mean_price,
+       quantile_cont(Selling_Price, 0.25) AS q1, quantile_cont(Selling_Price, 0.5) AS median,
+       quantile_cont(Selling_Price, 0.75) AS q3,
+       avg(CASE WHEN Present_Price > 0 THEN Selling_Price / Present_Price END) AS retained_share
+FROM ft WHERE Car_Age IS NOT NULL GROUP BY Car_Age
+"""
+
+
 def explore_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All exploration chart data in one long table (chart, series, x, y, value).
 
