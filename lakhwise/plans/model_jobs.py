@@ -15,14 +15,16 @@ from lakhwise.operators import models
 from lakhwise.operators.dedup import dedup_keep_first
 from lakhwise.operators.features import FeatureSpec, Preprocessing
 from lakhwise.operators.selection import model_rank
-from lakhwise.plans.common import FEATURE_TABLE_CTE, TRAIN_FILTER, features, listings
+from lakhwise.plans.common import (FEATURE_TABLE_CTE, TRAIN_FILTER, features, listings,
+                                   materialized_features)
 from lakhwise.session import output_path
 
 SPEC = FeatureSpec()
 
 
-def _train(spark, data_dir):
-    ft = features(spark, data_dir)
+def _train(spark, data_dir, reuse: bool = True):
+    """Feature table and its training rows; checkpointed when the job reads it more than once."""
+    ft = materialized_features(spark, data_dir) if reuse else features(spark, data_dir)
     return ft, feat.training_rows(ft)
 
 
@@ -38,7 +40,7 @@ SELECT row_id, NOT {TRAIN_FILTER} AS is_test FROM ft
 
 
 def impute_numeric_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, train = _train(spark, data_dir)
+    _, train = _train(spark, data_dir, reuse=False)
     return feat.numeric_fills(train, NUMERIC_INPUTS).select("name", "n", "fill")
 
 
@@ -50,7 +52,7 @@ SELECT name, count(v) AS n, median(v) AS fill FROM l GROUP BY name
 
 
 def impute_categorical_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, train = _train(spark, data_dir)
+    _, train = _train(spark, data_dir, reuse=False)
     return feat.categorical_fills(train, CATEGORICAL_INPUTS)
 
 
@@ -203,7 +205,7 @@ DEFAULT_FITTERS = {
 def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the three models on the 80/20 split, rank them on the hold-out and
     save the best one with its preprocessing."""
-    ft = features(spark, data_dir)
+    ft = materialized_features(spark, data_dir)
     metrics, fitted = compare_models(ft, DEFAULT_FITTERS)
     path = output_path(spark, "model_comparison")
     metrics.write.mode("overwrite").parquet(path)

@@ -11,7 +11,7 @@ from lakhwise.config import CATEGORY_DIMENSIONS, TARGET
 from lakhwise.operators import evaluation, explain, scoring, selection, stats
 from lakhwise.operators.dedup import feature_table
 from lakhwise.plans.model_jobs import DEFAULT_FITTERS, compare_models
-from lakhwise.plans.common import listings
+from lakhwise.plans.common import listings, materialized_features
 from lakhwise.session import output_path
 from lakhwise.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "model_runs")
     terms = read_table(spark, data_dir, "model_terms")
     log = read_table(spark, data_dir, "price_predictions")
-    ft = feature_table(listings(spark, data_dir))
+    ft = materialized_features(spark, data_dir)
     latest = runs.agg(F.max("experiment_id").alias("experiment_id"))
     best = selection.select_best(runs).join(latest, "experiment_id")
     best_ids = best.select("run_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakhwise.config import CATEGORY_DIMENSIONS, TARGET
 from lakhwise.functions import formats
 from lakhwise.operators import stats
-from lakhwise.plans.common import FEATURE_TABLE_CTE, features
+from lakhwise.plans.common import FEATURE_TABLE_CTE, features, materialized_features
 from lakhwise.session import output_path
 
 FT_NUMERIC = ["Year", "Selling_Price", "Present_Price", "Driven_kms", "Owner", "Car_Age"]
@@ -217,7 +217,7 @@ def explore_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Histogram with density overlay, scatter cells, box plots, correlation matrix
     and group means; each piece is its own small aggregate over the feature table.
     """
-    ft = features(spark, data_dir)
+    ft = materialized_features(spark, data_dir)
     hist = stats.histogram(ft, TARGET, 25).select(
         F.lit("price_histogram").alias("chart"), F.lit("count").alias("series"),
         F.col("bin").cast("string").alias("key"), F.col("lower").alias("x"),
