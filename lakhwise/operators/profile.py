@@ -150,6 +150,15 @@ def column_ranges(df: DataFrame, cols: list[str]) -> DataFrame:
             .select("name", "s.min", "s.max", "s.mean"))
 
 
+def lookup(df: DataFrame, where: dict, value_col: str) -> DataFrame:
+    """One value from the first row (by ``value_col``) that equals ``where`` on every key.
+
+    For example the mean price of one label in the category table.
+    """
+    cond = reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in where.items()])
+    return df.filter(cond).select(value_col).orderBy(value_col).limit(1)
+
+
 def first_rows(df: DataFrame, n: int = 10, id_col: str = ROW_ID) -> DataFrame:
     """The n rows with the smallest id (a top-k, not a full sort)."""
     return df.orderBy(id_col).limit(n)

@@ -21,6 +21,7 @@ from lakhwise.config import (FORM_AGE_RANGE, FORM_DEFAULTS, FORM_FUEL_LABELS, FO
 from lakhwise.functions import formats
 from lakhwise.operators.evaluation import band_columns
 from lakhwise.operators.linear_run import LinearRun
+from lakhwise.sources.requests import requests_from_records
 
 REQUEST_INPUTS = ["Present_Price", "Driven_kms", "Owner", "Car_Age",
                   "Fuel_Type", "Selling_type", "Transmission"]
@@ -128,11 +129,8 @@ def smoke_cases(spark, run: LinearRun) -> DataFrame:
     """The default request and the dearer diesel automatic, scored and compared."""
     default = dict(FORM_DEFAULTS)
     dearer = {**default, **WHAT_IF_OVERRIDES}
-    schema = ("case string, Present_Price double, Driven_kms long, Owner long, Car_Age long, "
-              "Fuel_Type string, Selling_type string, Transmission string")
-    rows = [("default", *[default[c] for c in REQUEST_INPUTS]),
-            ("dearer", *[dearer[c] for c in REQUEST_INPUTS])]
-    cases = spark.createDataFrame(rows, schema)
+    cases = requests_from_records(spark, [default, dearer]).select(
+        F.when(F.col("request_id") == 1, "default").otherwise("dearer").alias("case"), *REQUEST_INPUTS)
     if run.intercept is None:
         return cases.select("case", F.lit(None).cast("double").alias("prediction"),
                             F.lit(None).cast("long").alias("rupees"),

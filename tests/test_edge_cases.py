@@ -173,3 +173,20 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_requests_from_records_fill_the_typed_columns(spark):
+    from lakhwise.sources.requests import requests_from_records
+    df = requests_from_records(spark, [{"Fuel_Type": "Diesel", "Present_Price": 6}, {"Owner": 1}])
+    rows = df.orderBy("request_id").collect()
+    assert rows[0]["request_id"] == 1 and rows[0]["Present_Price"] == 6.0 and rows[0]["Owner"] is None
+    assert rows[1]["Owner"] == 1 and rows[1]["Fuel_Type"] is None
+    with pytest.raises(ValueError):
+        requests_from_records(spark, [{"colour": "red"}])
+
+
+def test_lookup_takes_one_matching_value(spark):
+    df = spark.createDataFrame([("Fuel_Type", "CNG", 4.2), ("Fuel_Type", "Petrol", 2.7)],
+                               "Variable string, Category string, m double")
+    got = profile.lookup(df, {"Variable": "Fuel_Type", "Category": "CNG"}, "m").collect()
+    assert [r["m"] for r in got] == [4.2]
