@@ -458,3 +458,39 @@ SELECT rows, rows - distinct_rows AS repeats, CAST(null_cells AS BIGINT) AS null
        future_rows, above_showroom, negative_values > 0 OR future_rows > 0 AS unusual_found
 FROM t, d
 """
+
+
+CLEAN_LISTINGS_REPORT_SQL = f"""
+WITH m AS (SELECT median(Year) AS y, median(Selling_Price) AS s, median(Present_Price) AS p,
+                  median(Driven_kms) AS k, median(Owner) AS o FROM car_listings),
+f AS (SELECT row_id, listed_at, coalesce(Car_Name, {_mode_sql('Car_Name')}) AS Car_Name,
+             coalesce(CAST(Year AS DOUBLE), y) AS Year, coalesce(Selling_Price, s) AS Selling_Price,
+             coalesce(Present_Price, p) AS Present_Price, coalesce(CAST(Driven_kms AS DOUBLE), k) AS Driven_kms,
+             coalesce(Fuel_Type, {_mode_sql('Fuel_Type')}) AS Fuel_Type,
+             coalesce(Selling_type, {_mode_sql('Selling_type')}) AS Selling_type,
+             coalesce(Transmission, {_mode_sql('Transmission')}) AS Transmission,
+             coalesce(CAST(Owner AS DOUBLE), o) AS Owner
+      FROM car_listings, m),
+t AS (SELECT avg(Selling_Price) + 3 * stddev_samp(Selling_Price) AS ts,
+             avg(Present_Price) + 3 * stddev_samp(Present_Price) AS tp,
+             avg(Driven_kms) + 3 * stddev_samp(Driven_kms) AS tk FROM f),
+c AS (SELECT count(*) AS rows_before, {_null_cells_sql('f', _ALL)} AS missing_after,
+             count_if(Selling_Price < 0 OR Present_Price < 0 OR Driven_kms < 0) AS negative_values,
+             coalesce(bool_or(Year > 2026), false) AS future_year,
+             count_if(Selling_Price > Present_Price) AS price_above_showroom,
+             count_if(Selling_Price > ts) AS outliers_selling, count_if(Present_Price > tp) AS outliers_present,
+             count_if(Driven_kms > tk) AS outliers_kms
+      FROM f, t),
+b AS (SELECT {_null_cells_sql('car_listings', _ALL)} AS missing_before FROM car_listings),
+k AS (SELECT min(row_id) AS row_id, Selling_Price AS sp FROM f
+      GROUP BY listed_at, Car_Name, Year, Selling_Price, Present_Price, Driven_kms, Fuel_Type,
+               Selling_type, Transmission, Owner),
+z AS (SELECT count(*) AS rows_after,
+             count(*) = count_if(k.sp IS NOT DISTINCT FROM r.Selling_Price) AS target_preserved
+      FROM k LEFT JOIN car_listings r USING (row_id))
+SELECT rows_before, CAST(11 AS BIGINT) AS columns_before, CAST(missing_before AS BIGINT) AS missing_before,
+       CAST(missing_after AS BIGINT) AS missing_after, negative_values, future_year, price_above_showroom,
+       outliers_selling, outliers_present, outliers_kms, negative_values > 0 OR future_year AS unusual_found,
+       rows_before - rows_after AS repeats_removed, rows_after, target_preserved
+FROM c, b, z
+"""

@@ -88,6 +88,15 @@ def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.corr_matrix(features(spark, data_dir), FT_NUMERIC)
 
 
+CORR_MATRIX_SQL = f"""
+WITH {FEATURE_TABLE_CTE},
+p AS ({" UNION ALL ".join(f"SELECT '{a}' AS col_a, '{b}' AS col_b, corr(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) AS r FROM ft"
+                          for a in FT_NUMERIC for b in FT_NUMERIC)})
+SELECT col_a, col_b, CASE WHEN r IS NULL OR isnan(r) THEN NULL ELSE greatest(-1.0, least(1.0, r)) END AS corr
+FROM p
+"""
+
+
 def group_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.group_mean(features(spark, data_dir), CATEGORY_DIMENSIONS, TARGET)
 

@@ -8,7 +8,6 @@ only a local session without either setting gets a fresh temporary folder.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,40 +43,49 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _configured_checkpoint_base(spark: SparkSession) -> str | None:
+    """The shared folder named by ``spark.checkpoint.dir``, as configured."""
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return value.rstrip("/") if value else None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
+    """The checkpoint folder of this application (under the shared folder).
 
-    A local session without one gets a fresh temporary folder; a cluster session
-    without one is an error, because a machine-local folder does not survive the
-    loss of an executor.
+    A local session without a configured folder gets a fresh temporary one; a
+    cluster session without one is an error, because a machine-local folder does
+    not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current
-    if not _is_local(spark):
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
-    local = tempfile.mkdtemp(prefix="lakhwise-ckpt-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    base = _configured_checkpoint_base(spark)
+    if base is None:
+        if not _is_local(spark):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        base = tempfile.mkdtemp(prefix="lakhwise-ckpt-")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder that holds written result tables, saved models and stream state."""
+    """Folder that holds written result tables, saved models and stream state.
+
+    It must outlive one application (a restarted stream resumes from its state
+    there), so it hangs off the configured shared folder, not off the
+    per-application checkpoint subfolder.
+    """
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
+    base = _configured_checkpoint_base(spark)
+    if base is None:
+        base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/lakhwise-output"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     """Path of a named result under the output folder."""
     return "/".join([output_root(spark), *parts])
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder name under the output folder for one run's files."""
-    return output_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")

@@ -79,3 +79,28 @@ def test_score_stream_adds_no_row_twice(spark, feed):
         .drop("negative", "extrapolation")
     assert out.count() == out.select("request_id").distinct().count()
     assert _rows(out) == _rows(batch.select(*out.columns))
+
+
+def test_stream_resumes_in_a_new_application(spark, feed, tmp_path):
+    """First arrival processed by another process; this one resumes from its checkpoint."""
+    import os
+    import subprocess
+    import sys
+    from lakhwise.session import OUTPUT_DIR_KEY
+    d, arrive = feed
+    out_dir = spark.conf.get(OUTPUT_DIR_KEY)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from lakhwise.session import build_session\n"
+        "from lakhwise.streaming import jobs\n"
+        "s = build_session('local[2]', shuffle_partitions=4)\n"
+        "s.conf.set('lakhwise.output.dir', %r)\n"
+        "print(jobs.stream_category_summary(s, %r).count())\n" % (root, out_dir, d))
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    arrive()
+    resumed = jobs.stream_category_summary(spark, d)
+    want = stats.category_summary(dedup_keep_first(_batch(spark, d, "car_listings", [1, 2])),
+                                  CATEGORY_DIMENSIONS, TARGET)
+    assert _rows(resumed) == _rows(want)
