@@ -11,7 +11,7 @@ from lakhwise.config import LISTING_NUMERIC, LISTING_TEXT, REFERENCE_YEAR
 from lakhwise.operators import clean, dedup, profile, quality
 from lakhwise.operators.dedup import dedup_keep_first
 from lakhwise.plans.common import FEATURE_TABLE_CTE, features, listings
-from lakhwise.session import output_path
+from lakhwise.session import result_path
 from lakhwise.sources.csv import read_csv, write_csv
 from lakhwise.sources.tables import SCHEMAS
 
@@ -124,23 +124,21 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     A rerun after a stop replaces the table; CSV is not involved, so text keeps
     its spaces exactly.
     """
-    ft = features(spark, data_dir)
-    path = output_path(spark, "feature_table")
-    ft.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    raw = listings(spark, data_dir)
+    path = result_path(spark, data_dir, "feature_table")
+    dedup.feature_table(raw).write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    report = raw.agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(
+        written.agg(F.count(F.lit(1)).alias("rows_after")))
+    report.select("rows_before", "rows_after",
+                  (F.col("rows_before") - F.col("rows_after")).alias("repeats_removed")) \
+        .write.mode("overwrite").parquet(result_path(spark, data_dir, "feature_table_report"))
+    return written
 
 
 BUILD_FEATURE_TABLE_SQL = f"WITH {FEATURE_TABLE_CTE} SELECT * FROM ft"
 
 
-def feature_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows before and after building the feature table and repeats removed."""
-    raw = listings(spark, data_dir)
-    return dedup.duplicate_count(raw).select(
-        F.col("rows").alias("rows_before"), F.col("distinct_rows").alias("rows_after"),
-        F.col("repeats").alias("repeats_removed"))
-
-
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_shape(listings(spark, data_dir))
 
@@ -437,7 +435,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table as a headed CSV folder and read it back typed."""
     ft = features(spark, data_dir)
-    path = output_path(spark, "feature_table_csv")
+    path = result_path(spark, data_dir, "feature_table_csv")
     write_csv(ft, path)
     return read_csv(spark, path, ft.schema)
 

@@ -17,7 +17,7 @@ from lakhwise.operators.features import FeatureSpec, Preprocessing
 from lakhwise.operators.selection import model_rank
 from lakhwise.plans.common import (FEATURE_TABLE_CTE, TRAIN_FILTER, features, listings,
                                    materialized_features)
-from lakhwise.session import output_path
+from lakhwise.session import result_path
 
 SPEC = FeatureSpec()
 
@@ -129,7 +129,7 @@ def fit_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit OLS on training rows, save it with its preprocessing, report the terms."""
     _, train, prep = _prep(spark, data_dir)
     fitted = models.fit_linear(train, SPEC, prep)
-    fitted.model.write().overwrite().save(output_path(spark, "models", "linear_regression"))
+    fitted.model.write().overwrite().save(result_path(spark, data_dir, "models", "linear_regression"))
     return spark.createDataFrame([(n, c) for n, c in fitted.linear.terms()],
                                  "term string, coefficient double")
 
@@ -148,7 +148,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ft, train, prep = _prep(spark, data_dir)
     fitted = models.fit_forest(train, SPEC, prep)
-    fitted.model.write().overwrite().save(output_path(spark, "models", "random_forest"))
+    fitted.model.write().overwrite().save(result_path(spark, data_dir, "models", "random_forest"))
     return _score_test(ft, fitted)
 
 
@@ -156,7 +156,7 @@ def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 stages, depth 3, rate 0.1, squared loss, seed 42; test rows scored."""
     ft, train, prep = _prep(spark, data_dir)
     fitted = models.fit_boosting(train, SPEC, prep)
-    fitted.model.write().overwrite().save(output_path(spark, "models", "gradient_boosting"))
+    fitted.model.write().overwrite().save(result_path(spark, data_dir, "models", "gradient_boosting"))
     return _score_test(ft, fitted)
 
 
@@ -164,7 +164,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fitted model with its preprocessing, reload it and compare scores."""
     ft, train, prep = _prep(spark, data_dir)
     fitted = models.fit_linear(train, SPEC, prep)
-    path = output_path(spark, "models", "save_reload_linear")
+    path = result_path(spark, data_dir, "models", "save_reload_linear")
     fitted.model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     test = ft.filter(is_test("row_id"))
@@ -207,9 +207,9 @@ def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     save the best one with its preprocessing."""
     ft = materialized_features(spark, data_dir)
     metrics, fitted = compare_models(ft, DEFAULT_FITTERS)
-    path = output_path(spark, "model_comparison")
+    path = result_path(spark, data_dir, "model_comparison")
     metrics.write.mode("overwrite").parquet(path)
     result = spark.read.parquet(path)
     best = result.filter("is_best").select("Model").collect()[0]["Model"]
-    fitted[best].model.write().overwrite().save(output_path(spark, "models", "best"))
+    fitted[best].model.write().overwrite().save(result_path(spark, data_dir, "models", "best"))
     return result

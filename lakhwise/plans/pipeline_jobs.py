@@ -12,7 +12,7 @@ from lakhwise.operators import evaluation, explain, scoring, selection, stats
 from lakhwise.operators.dedup import feature_table
 from lakhwise.plans.model_jobs import DEFAULT_FITTERS, compare_models
 from lakhwise.plans.common import listings, materialized_features
-from lakhwise.session import output_path
+from lakhwise.session import result_path
 from lakhwise.sources.tables import read_table
 
 FACT_SCHEMA = "section string, metric string, subject string, value double"
@@ -30,28 +30,31 @@ def end_to_end_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the run's facts as (section, metric, subject, value).
     """
-    ft_path = output_path(spark, "end_to_end", "feature_table")
+    def out(name: str) -> str:
+        return result_path(spark, data_dir, "end_to_end", name)
+
+    ft_path = out("feature_table")
     feature_table(listings(spark, data_dir)).write.mode("overwrite").parquet(ft_path)
     ft = spark.read.parquet(ft_path)  # lineage cut: later stages read the written table
     metrics, fitted = compare_models(ft, DEFAULT_FITTERS)
-    metrics.write.mode("overwrite").parquet(output_path(spark, "end_to_end", "model_comparison"))
-    metrics = spark.read.parquet(output_path(spark, "end_to_end", "model_comparison"))
+    metrics.write.mode("overwrite").parquet(out("model_comparison"))
+    metrics = spark.read.parquet(out("model_comparison"))
     best_name = metrics.filter("is_best").select("Model").collect()[0]["Model"]
     best = fitted[best_name]
-    best.model.write().overwrite().save(output_path(spark, "end_to_end", "model"))
+    best.model.write().overwrite().save(out("model"))
     terms = spark.createDataFrame([(0, n, c, i) for n, c, i in best.terms()],
                                   "run_id long, Feature string, Coefficient double, Importance double")
     importance = explain.top_features(terms, ft, 10)
-    importance.write.mode("overwrite").parquet(output_path(spark, "end_to_end", "feature_importance"))
+    importance.write.mode("overwrite").parquet(out("feature_importance"))
     summary = stats.category_summary(ft, CATEGORY_DIMENSIONS, TARGET)
-    summary.write.mode("overwrite").parquet(output_path(spark, "end_to_end", "category_summary"))
+    summary.write.mode("overwrite").parquet(out("category_summary"))
     requests = scoring.with_defaults(scoring.distinct_requests(read_table(spark, data_dir, "score_requests")))
     valid = scoring.reasons().isNull()
     scored = best.transform(requests).select(
         "request_id", valid.alias("valid"), scoring.reasons().alias("reasons"),
         F.when(valid, F.col("prediction")).alias("prediction"))
-    scored.write.mode("overwrite").parquet(output_path(spark, "end_to_end", "scored_requests"))
-    scored = spark.read.parquet(output_path(spark, "end_to_end", "scored_requests"))
+    scored.write.mode("overwrite").parquet(out("scored_requests"))
+    scored = spark.read.parquet(out("scored_requests"))
     parts = [
         _facts(ft.agg(F.count(F.lit(1)).alias("n")), "feature_table", "rows", "", F.col("n")),
         metrics.unpivot(["Model"], ["n", "MAE", "RMSE", "R2", "rank"], "m", "v")

@@ -10,7 +10,7 @@ from lakhwise.operators.linear_run import LinearRun
 from lakhwise.plans.common import FEATURE_TABLE_CTE, TRAIN_FILTER, features
 from lakhwise.plans.run_jobs import _terms_score_sql
 from lakhwise.plans.stats_jobs import INDIAN_DIGITS_SQL, PRICE_LABEL_SQL
-from lakhwise.session import output_path
+from lakhwise.session import result_path
 from lakhwise.sources.tables import read_table
 
 DEFAULT_RUN = 1
@@ -111,7 +111,7 @@ def score_request_table(spark: SparkSession, data_dir: str, run_id: int = DEFAUL
     """Price every request with a stored linear run; writes the scored table."""
     run = load_run(spark, data_dir, run_id, with_mae=True)
     scored = scoring.score_table(_requests(spark, data_dir), run)
-    path = output_path(spark, "scored_requests")
+    path = result_path(spark, data_dir, "scored_requests")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -10,7 +10,7 @@ from lakhwise.operators import evaluation, explain, selection
 from lakhwise.operators.linear_run import LinearRun
 from lakhwise.plans.common import FEATURE_TABLE_CTE, features
 from lakhwise.plans.stats_jobs import histogram_sql
-from lakhwise.session import output_path
+from lakhwise.session import result_path
 from lakhwise.sources.tables import read_table
 
 
@@ -196,7 +196,7 @@ FROM w
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most important inputs per run; writes the importance table (overwrite)."""
     out = explain.top_features(_terms(spark, data_dir), features(spark, data_dir), 10)
-    path = output_path(spark, "feature_importance")
+    path = result_path(spark, data_dir, "feature_importance")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -271,7 +271,7 @@ def explain_best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     importance table (overwrite)."""
     out = explain.explain_best_runs(_runs(spark, data_dir), _terms(spark, data_dir),
                                     features(spark, data_dir))
-    path = output_path(spark, "best_run_importance")
+    path = result_path(spark, data_dir, "best_run_importance")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -321,7 +321,7 @@ def batch_predict_listings(spark: SparkSession, data_dir: str, run_id: int = 1)
     run = LinearRun.from_terms(_terms(spark, data_dir), run_id)
     ft = features(spark, data_dir)
     scored = ft.select("row_id", run.predict().alias("prediction"))
-    path = output_path(spark, "scored_listings")
+    path = result_path(spark, data_dir, "scored_listings")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

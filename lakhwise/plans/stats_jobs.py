@@ -11,7 +11,7 @@ from lakhwise.config import CATEGORY_DIMENSIONS, TARGET
 from lakhwise.functions import formats
 from lakhwise.operators import stats
 from lakhwise.plans.common import FEATURE_TABLE_CTE, features, materialized_features
-from lakhwise.session import output_path
+from lakhwise.session import result_path
 
 FT_NUMERIC = ["Year", "Selling_Price", "Present_Price", "Driven_kms", "Owner", "Car_Age"]
 
@@ -115,7 +115,7 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average price and listing count per label of each dimension; writes the
     category table (overwrite) and returns it as written."""
     summary = stats.category_summary(features(spark, data_dir), CATEGORY_DIMENSIONS, TARGET)
-    path = output_path(spark, "category_price_analysis")
+    path = result_path(spark, data_dir, "category_price_analysis")
     summary.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -7,6 +7,7 @@ only a local session without either setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -89,3 +90,17 @@ def output_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """Path of a named result under the output folder."""
     return "/".join([output_root(spark), *parts])
+
+
+def input_key(data_dir: str) -> str:
+    """Short stable key of an input folder."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def result_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Path of a job's written result for one input folder.
+
+    Keyed by the input folder, so jobs over different inputs never overwrite
+    each other's results; a rerun over the same input replaces them.
+    """
+    return output_path(spark, "results", input_key(data_dir), *parts)

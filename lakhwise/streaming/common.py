@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lakhwise.session import output_path
+from lakhwise.session import input_key, output_path
 from lakhwise.sources.tables import SCHEMAS
 
 
@@ -29,8 +27,7 @@ def stream_dirs(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]
     Keyed by the input folder, so a restart resumes its own progress and two
     inputs never share state.
     """
-    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    base = output_path(spark, "streams", f"{job}-{key}")
+    base = output_path(spark, "streams", f"{job}-{input_key(data_dir)}")
     return f"{base}/checkpoint", f"{base}/output"
 
 

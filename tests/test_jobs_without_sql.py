@@ -16,7 +16,7 @@ from lakhwise.plans import model_jobs as M
 from lakhwise.plans import pipeline_jobs as P
 from lakhwise.plans import stats_jobs as S
 from lakhwise.plans.common import features, listings
-from lakhwise.session import output_path
+from lakhwise.session import result_path
 from lakhwise.sources.tables import read_table
 
 
@@ -107,7 +107,7 @@ def test_end_to_end_saves_a_model_that_scores(spark, small_dir):
     facts = P.end_to_end_valuation(spark, small_dir)
     sections = {r["section"] for r in facts.collect()}
     assert {"feature_table", "comparison", "importance", "category", "requests"} <= sections
-    model = PipelineModel.load(output_path(spark, "end_to_end", "model"))
+    model = PipelineModel.load(result_path(spark, small_dir, "end_to_end", "model"))
     scored = model.transform(features(spark, small_dir).limit(50)).select("prediction").collect()
     assert len(scored) == 50
 
