@@ -99,8 +99,9 @@ def distinct_values_first_seen(df: DataFrame, cols: list[str], id_col: str = ROW
     """Distinct non-null labels per column with first id and first-seen order."""
     lv = long_values(df, cols, "string", keep=[id_col]).filter(F.col("value").isNotNull())
     first = lv.groupBy("name", "value").agg(F.min(id_col).alias("first_row_id"))
-    w = Window.partitionBy("name").orderBy("first_row_id")
-    return first.withColumn("seen_order", F.row_number().over(w).cast("long"))
+    # A row holds one value per column, so first ids are unique within a column.
+    ranked = position_by_id(first, "first_row_id", keys=["name"], name="__pos")
+    return ranked.select("name", "value", "first_row_id", (F.col("__pos") + 1).alias("seen_order"))
 
 
 def distinct_count(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -164,30 +165,30 @@ def first_rows(df: DataFrame, n: int = 10, id_col: str = ROW_ID) -> DataFrame:
     return df.orderBy(id_col).limit(n)
 
 
-def renumber_rows(df: DataFrame, id_col: str = ROW_ID, rows_per_bucket: int = 2_000_000) -> DataFrame:
-    """(id, position): 0..n-1 in id order with no gaps, without a global window.
+def position_by_id(df: DataFrame, id_col: str = ROW_ID, keys: list[str] | None = None,
+                   ids_per_bucket: int = 1 << 20, name: str = "position") -> DataFrame:
+    """Adds ``name`` = number of rows of the same key with a smaller id (0-based).
 
-    Ids are cut into equal-width id ranges; each range is numbered with a window
-    partitioned by range, and ranges are shifted by the broadcast running total
-    of the sizes of earlier ranges (one row per range).
+    Ids must be unique within a key. No window ever holds a whole key: ids are
+    cut into fixed-width ranges, rows are numbered within (key, range) and
+    shifted by the running total of the sizes of earlier ranges of the same key.
+    Those sizes are one row per occupied (key, range), so the offset table stays
+    small; a range holds at most ``ids_per_bucket`` rows.
     """
-    stats = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).collect()[0]
-    if stats["n"] == 0:
-        return df.select(F.col(id_col), F.lit(0).cast("long").alias("position")).limit(0)
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    buckets = max(1, -(-int(stats["n"]) // rows_per_bucket))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    ids = df.select(id_col).withColumn("__b", F.floor((F.col(id_col) - lo) / width).cast("long"))
-    sizes = ids.groupBy("__b").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.select(
-        "__b", (F.sum("__size").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__off"))
-    w = Window.partitionBy("__b").orderBy(id_col)
-    numbered = ids.withColumn("__rn", F.row_number().over(w))
-    return (numbered.join(F.broadcast(offsets), "__b")
-            .select(id_col, (F.coalesce("__off", F.lit(0)) + F.col("__rn") - 1).cast("long")
-                    .alias("position")))
+    keys = keys or []
+    with_b = df.withColumn("__b", F.floor(F.col(id_col) / F.lit(ids_per_bucket)).cast("long"))
+    sizes = with_b.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "__b", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__off"))
+    numbered = with_b.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys, "__b").orderBy(id_col)))
+    return (numbered.join(offsets, [*keys, "__b"])
+            .withColumn(name, (F.col("__off") + F.col("__rn") - 1).cast("long"))
+            .drop("__b", "__rn", "__off"))
+
+
+def renumber_rows(df: DataFrame, id_col: str = ROW_ID, ids_per_bucket: int = 1 << 20) -> DataFrame:
+    """(id, position): 0..n-1 in id order with no gaps, without a global window."""
+    return position_by_id(df.select(id_col), id_col, ids_per_bucket=ids_per_bucket)
 
 
 def approx_quantiles(df: DataFrame, cols: list[str], probs: list[float],

@@ -144,7 +144,7 @@ def test_dedup_is_idempotent_and_keeps_first(spark):
 
 def test_renumber_has_no_gaps_across_buckets(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 + 3).alias("row_id")).repartition(5)
-    got = profile.renumber_rows(df, rows_per_bucket=100).collect()
+    got = profile.renumber_rows(df, ids_per_bucket=100).collect()
     pos = {r["row_id"]: r["position"] for r in got}
     assert sorted(pos.values()) == list(range(1000))
     assert all(pos[i * 7 + 3] == i for i in range(1000))
@@ -190,3 +190,15 @@ def test_lookup_takes_one_matching_value(spark):
                                "Variable string, Category string, m double")
     got = profile.lookup(df, {"Variable": "Fuel_Type", "Category": "CNG"}, "m").collect()
     assert [r["m"] for r in got] == [4.2]
+
+
+def test_first_seen_order_across_id_ranges(spark):
+    rows = [(i, f"v{i % 7}" if i % 3 else None) for i in range(1, 400)]
+    df = spark.createDataFrame(rows, "row_id long, c string")
+    got = {r["value"]: (r["first_row_id"], r["seen_order"]) for r in
+           profile.position_by_id(
+               df.filter("c IS NOT NULL").groupBy(F.lit("c").alias("name"), F.col("c").alias("value"))
+               .agg(F.min("row_id").alias("first_row_id")), "first_row_id", keys=["name"],
+               ids_per_bucket=16, name="p").withColumn("seen_order", F.col("p") + 1).collect()}
+    firsts = sorted(v[0] for v in got.values())
+    assert all(got[k][1] == firsts.index(got[k][0]) + 1 for k in got)
