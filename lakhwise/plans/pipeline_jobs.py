@@ -73,16 +73,16 @@ def end_to_end_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind the written reports as (section, metric, subject, value):
-    best run per the latest experiment and its metrics, its top features,
-    correlations with the price, category means, its largest logged errors and
-    its split sizes."""
+    the best registered run that has logged predictions (R2, then RMSE, then
+    model order) and its metrics, top features, largest logged errors and split
+    sizes; correlations with the price; category means; price skewness."""
     runs = read_table(spark, data_dir, "model_runs")
     terms = read_table(spark, data_dir, "model_terms")
     log = read_table(spark, data_dir, "price_predictions")
     ft = materialized_features(spark, data_dir)
-    latest = runs.agg(F.max("experiment_id").alias("experiment_id"))
-    best = selection.select_best(runs).join(latest, "experiment_id")
-    best_ids = best.select("run_id")
+    logged = log.select("run_id").distinct()
+    best_ids = (runs.join(logged, "run_id", "left_semi").orderBy(*selection.run_order())
+                .limit(1).select("run_id"))
     best_full = runs.join(best_ids, "run_id")
     model = best_full.unpivot(["Model"], ["MAE", "RMSE", "R2"], "metric", "v").select(
         F.lit("best_model").alias("section"), "metric", F.col("Model").alias("subject"),

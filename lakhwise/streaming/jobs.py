@@ -93,3 +93,34 @@ def stream_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     pub = spark.read.parquet(out)
     return pub.select("Variable", "Category",
                       F.try_divide(F.col("__sum"), F.col("__n")).alias("Average_Selling_Price"), "Count")
+
+
+def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running MAE, RMSE and R2 per run over the prediction log as it streams in.
+
+    Re-delivered entries are dropped by de-duplication on the entry id; NaN
+    prices count as missing. State per run is six running sums, so the published
+    metrics follow from them (R2 = 1 - SSE / SST with SST = sum(a^2) - sum(a)^2 / n).
+    """
+    from lakhwise.operators.evaluation import ACTUAL, PREDICTED
+    from lakhwise.functions.stats import nan_to_null
+    src = stream_table(spark, data_dir, "price_predictions").dropDuplicates(["pred_id"])
+    a, p = nan_to_null(ACTUAL), nan_to_null(PREDICTED)
+    both = a.isNotNull() & p.isNotNull()
+    e = F.when(both, a - p)
+    av = F.when(both, a)
+    sums = src.groupBy("run_id").agg(
+        F.count(e).alias("n"), F.sum(F.abs(e)).alias("sae"), F.sum(e * e).alias("sse"),
+        F.sum(av).alias("sa"), F.sum(av * av).alias("saa"))
+    ckpt, out = stream_dirs(spark, "run_metrics", data_dir)
+    q = (sums.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
+         .foreachBatch(_publisher(out)).trigger(availableNow=True).start())
+    run_available(q)
+    pub = spark.read.parquet(out)
+    n = F.col("n")
+    sst = F.col("saa") - F.col("sa") * F.col("sa") / n
+    return pub.select(
+        "run_id", n.cast("long").alias("n"), F.try_divide(F.col("sae"), n).alias("MAE"),
+        F.sqrt(F.try_divide(F.col("sse"), n)).alias("RMSE"),
+        F.when(n > 0, F.lit(1.0) - F.try_divide(F.col("sse"), F.when(sst > 1e-12 * F.col("saa"), sst)))
+        .alias("R2"))

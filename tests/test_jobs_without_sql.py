@@ -112,14 +112,16 @@ def test_end_to_end_saves_a_model_that_scores(spark, small_dir):
     assert len(scored) == 50
 
 
-def test_report_facts_name_the_latest_best_run(spark, small_dir):
-    facts = P.report_facts(spark, small_dir)
-    runs = read_table(spark, small_dir, "model_runs")
-    latest = runs.agg(F.max("experiment_id")).collect()[0][0]
-    best = (runs.filter(F.col("experiment_id") == latest)
-            .orderBy(F.desc_nulls_last("R2"), F.asc_nulls_last("RMSE")).first())
-    r2 = [r for r in facts.collect() if r["section"] == "best_model" and r["metric"] == "R2"]
-    assert r2 and r2[0]["subject"] == best["Model"]
+def test_report_facts_describe_the_best_logged_run(spark, small_dir):
+    facts = P.report_facts(spark, small_dir).collect()
+    runs = read_table(spark, small_dir, "model_runs").toPandas()
+    logged = set(read_table(spark, small_dir, "price_predictions").toPandas()["run_id"])
+    cand = runs[runs["run_id"].isin(logged)].sort_values(["R2", "RMSE"], ascending=[False, True])
+    best = cand.iloc[0]
+    r2 = [r for r in facts if r["section"] == "best_model" and r["metric"] == "R2"]
+    assert r2 and r2[0]["subject"] == best["Model"] and r2[0]["value"] == pytest.approx(best["R2"])
+    errors = [r for r in facts if r["section"] == "largest_errors"]
+    assert 0 < len(errors) <= 5
 
 
 def test_exploration_pieces_are_consistent(spark, small_dir):
