@@ -30,8 +30,10 @@ def materialized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The feature table in SQL: copies collapse to their smallest row_id, plus the age.
+# Timestamps come out as plain UTC timestamps, as Spark returns them.
 FEATURE_TABLE_CTE = """ft AS (
-  SELECT min(row_id) AS row_id, listed_at, Car_Name, Year, Selling_Price, Present_Price,
+  SELECT min(row_id) AS row_id, timezone('UTC', listed_at) AS listed_at, Car_Name, Year,
+         Selling_Price, Present_Price,
          Driven_kms, Fuel_Type, Selling_type, Transmission, Owner, 2026 - Year AS Car_Age
   FROM car_listings
   GROUP BY listed_at, Car_Name, Year, Selling_Price, Present_Price, Driven_kms,

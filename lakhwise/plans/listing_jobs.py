@@ -80,9 +80,9 @@ UNION ALL SELECT 'repeats', '', (SELECT count(*) FROM base) - (SELECT count(*) F
 UNION ALL SELECT 'min', subject, min(v) FROM num GROUP BY subject
 UNION ALL SELECT 'max', subject, max(v) FROM num GROUP BY subject
 UNION ALL SELECT 'mean', subject, avg(v) FROM num GROUP BY subject
-UNION ALL SELECT 'negative', subject, count_if(v < 0) FROM num GROUP BY subject
+UNION ALL SELECT 'negative', subject, count(*) FILTER (WHERE v < 0) FROM num GROUP BY subject
 UNION ALL SELECT 'distinct', subject, count(DISTINCT v) FROM txt GROUP BY subject
-UNION ALL SELECT 'future_year', 'Year', count_if(Year > 2026) FROM base
+UNION ALL SELECT 'future_year', 'Year', count(*) FILTER (WHERE Year > 2026) FROM base
 """
 
 
@@ -182,7 +182,7 @@ WITH g AS (
   GROUP BY listed_at, Car_Name, Year, Selling_Price, Present_Price, Driven_kms,
            Fuel_Type, Selling_type, Transmission, Owner)
 SELECT CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,
-       CAST(sum(n) - count(*) AS BIGINT) AS repeats, count_if(n > 1) AS groups FROM g
+       CAST(sum(n) - count(*) AS BIGINT) AS repeats, count(*) FILTER (WHERE n > 1) AS groups FROM g
 """
 
 
@@ -191,7 +191,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUPLICATE_ROWS_SQL = """
-SELECT * FROM (
+SELECT * REPLACE (timezone('UTC', listed_at) AS listed_at) FROM (
   SELECT *, count(*) OVER w AS group_size, min(row_id) OVER w AS first_row_id
   FROM car_listings
   WINDOW w AS (PARTITION BY listed_at, Car_Name, Year, Selling_Price, Present_Price, Driven_kms,
@@ -279,7 +279,7 @@ def check_negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECK_NEGATIVE_VALUES_SQL = f"""
 WITH {FEATURE_TABLE_CTE},
 l AS ({_numeric_long_sql('ft', ['Selling_Price', 'Present_Price', 'Driven_kms', 'Car_Age'])})
-SELECT name, count_if(v < 0) AS negatives, count_if(v IS NULL) AS nulls FROM l GROUP BY name
+SELECT name, count(*) FILTER (WHERE v < 0) AS negatives, count(*) FILTER (WHERE v IS NULL) AS nulls FROM l GROUP BY name
 """
 
 
@@ -288,7 +288,7 @@ def check_future_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_FUTURE_YEARS_SQL = """
-SELECT count_if(Year > 2026) AS future_rows, count_if(Year > 2026) > 0 AS any_future,
+SELECT count(*) FILTER (WHERE Year > 2026) AS future_rows, count(*) FILTER (WHERE Year > 2026) > 0 AS any_future,
        max(Year) AS max_year FROM car_listings
 """
 
@@ -298,8 +298,8 @@ def check_price_above_showroom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_PRICE_ABOVE_SHOWROOM_SQL = """
-SELECT count_if(Selling_Price IS NOT NULL AND Present_Price IS NOT NULL) AS compared,
-       count_if(Selling_Price > Present_Price) AS above FROM car_listings
+SELECT count(*) FILTER (WHERE Selling_Price IS NOT NULL AND Present_Price IS NOT NULL) AS compared,
+       count(*) FILTER (WHERE Selling_Price > Present_Price) AS above FROM car_listings
 """
 
 
@@ -325,11 +325,11 @@ QUALITY_VERDICT_SQL = """
 WITH t AS (SELECT avg(Selling_Price) + 3 * stddev_samp(Selling_Price) AS ts,
                   avg(Present_Price) + 3 * stddev_samp(Present_Price) AS tp,
                   avg(Driven_kms) + 3 * stddev_samp(Driven_kms) AS tk FROM car_listings),
-c AS (SELECT count_if(Selling_Price < 0 OR Present_Price < 0 OR Driven_kms < 0 OR Year > 2026)
+c AS (SELECT count(*) FILTER (WHERE Selling_Price < 0 OR Present_Price < 0 OR Driven_kms < 0 OR Year > 2026)
                AS negative_values,
-             count_if(Year > 2026) AS future_rows,
-             count_if(Selling_Price > Present_Price) AS above_showroom,
-             count_if(Selling_Price > ts) + count_if(Present_Price > tp) + count_if(Driven_kms > tk)
+             count(*) FILTER (WHERE Year > 2026) AS future_rows,
+             count(*) FILTER (WHERE Selling_Price > Present_Price) AS above_showroom,
+             count(*) FILTER (WHERE Selling_Price > ts) + count(*) FILTER (WHERE Present_Price > tp) + count(*) FILTER (WHERE Driven_kms > tk)
                AS outliers
       FROM car_listings, t)
 SELECT *, negative_values > 0 OR future_rows > 0 AS unusual_found FROM c
@@ -342,7 +342,7 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _null_cells_sql(source: str, cols: list[str]) -> str:
-    return " + ".join(f"count_if({c} IS NULL)" for c in cols)
+    return " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in cols)
 
 
 _ALL = SCHEMAS["car_listings"].fieldNames()
@@ -366,8 +366,8 @@ def check_target_preserved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHECK_TARGET_PRESERVED_SQL = f"""
 WITH {FEATURE_TABLE_CTE}
-SELECT count(*) AS kept, count_if(ft.Selling_Price IS NOT DISTINCT FROM r.Selling_Price) AS matched,
-       count(*) = count_if(ft.Selling_Price IS NOT DISTINCT FROM r.Selling_Price) AS preserved
+SELECT count(*) AS kept, count(*) FILTER (WHERE ft.Selling_Price IS NOT DISTINCT FROM r.Selling_Price) AS matched,
+       count(*) = count(*) FILTER (WHERE ft.Selling_Price IS NOT DISTINCT FROM r.Selling_Price) AS preserved
 FROM ft LEFT JOIN car_listings r USING (row_id)
 """
 
@@ -379,7 +379,7 @@ def fill_median_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 FILL_MEDIAN_LISTINGS_SQL = """
 WITH m AS (SELECT median(Year) AS y, median(Selling_Price) AS s, median(Present_Price) AS p,
                   median(Driven_kms) AS k, median(Owner) AS o FROM car_listings)
-SELECT row_id, listed_at, Car_Name, coalesce(CAST(Year AS DOUBLE), y) AS Year,
+SELECT row_id, timezone('UTC', listed_at) AS listed_at, Car_Name, coalesce(CAST(Year AS DOUBLE), y) AS Year,
        coalesce(Selling_Price, s) AS Selling_Price, coalesce(Present_Price, p) AS Present_Price,
        coalesce(CAST(Driven_kms AS DOUBLE), k) AS Driven_kms, Fuel_Type, Selling_type, Transmission,
        coalesce(CAST(Owner AS DOUBLE), o) AS Owner
@@ -397,7 +397,7 @@ def _mode_sql(col: str, source: str = "car_listings") -> str:
 
 
 FILL_MODE_LISTINGS_SQL = f"""
-SELECT row_id, listed_at, coalesce(Car_Name, {_mode_sql('Car_Name')}) AS Car_Name, Year,
+SELECT row_id, timezone('UTC', listed_at) AS listed_at, coalesce(Car_Name, {_mode_sql('Car_Name')}) AS Car_Name, Year,
        Selling_Price, Present_Price, Driven_kms,
        coalesce(Fuel_Type, {_mode_sql('Fuel_Type')}) AS Fuel_Type,
        coalesce(Selling_type, {_mode_sql('Selling_type')}) AS Selling_type,
@@ -410,7 +410,8 @@ def first_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return profile.first_rows(listings(spark, data_dir), n)
 
 
-FIRST_ROWS_SQL = "SELECT * FROM car_listings ORDER BY row_id LIMIT 10"
+FIRST_ROWS_SQL = ("SELECT * REPLACE (timezone('UTC', listed_at) AS listed_at) FROM car_listings "
+                  "ORDER BY row_id LIMIT 10")
 
 
 def renumber_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,9 +447,9 @@ FEATURE_TABLE_CSV_ROUNDTRIP_SQL = BUILD_FEATURE_TABLE_SQL
 
 STREAM_LISTING_QUALITY_SQL = f"""
 WITH t AS (SELECT count(*) AS rows, {_null_cells_sql('car_listings', _ALL)} AS null_cells,
-                  count_if(Selling_Price < 0 OR Present_Price < 0 OR Driven_kms < 0) AS negative_values,
-                  count_if(Year > 2026) AS future_rows,
-                  count_if(Selling_Price > Present_Price) AS above_showroom FROM car_listings),
+                  count(*) FILTER (WHERE Selling_Price < 0 OR Present_Price < 0 OR Driven_kms < 0) AS negative_values,
+                  count(*) FILTER (WHERE Year > 2026) AS future_rows,
+                  count(*) FILTER (WHERE Selling_Price > Present_Price) AS above_showroom FROM car_listings),
 d AS (SELECT count(*) AS distinct_rows FROM (
         SELECT DISTINCT listed_at, Car_Name, Year, Selling_Price, Present_Price, Driven_kms,
                Fuel_Type, Selling_type, Transmission, Owner FROM car_listings))
@@ -473,18 +474,18 @@ t AS (SELECT avg(Selling_Price) + 3 * stddev_samp(Selling_Price) AS ts,
              avg(Present_Price) + 3 * stddev_samp(Present_Price) AS tp,
              avg(Driven_kms) + 3 * stddev_samp(Driven_kms) AS tk FROM f),
 c AS (SELECT count(*) AS rows_before, {_null_cells_sql('f', _ALL)} AS missing_after,
-             count_if(Selling_Price < 0 OR Present_Price < 0 OR Driven_kms < 0) AS negative_values,
+             count(*) FILTER (WHERE Selling_Price < 0 OR Present_Price < 0 OR Driven_kms < 0) AS negative_values,
              coalesce(bool_or(Year > 2026), false) AS future_year,
-             count_if(Selling_Price > Present_Price) AS price_above_showroom,
-             count_if(Selling_Price > ts) AS outliers_selling, count_if(Present_Price > tp) AS outliers_present,
-             count_if(Driven_kms > tk) AS outliers_kms
+             count(*) FILTER (WHERE Selling_Price > Present_Price) AS price_above_showroom,
+             count(*) FILTER (WHERE Selling_Price > ts) AS outliers_selling, count(*) FILTER (WHERE Present_Price > tp) AS outliers_present,
+             count(*) FILTER (WHERE Driven_kms > tk) AS outliers_kms
       FROM f, t),
 b AS (SELECT {_null_cells_sql('car_listings', _ALL)} AS missing_before FROM car_listings),
 k AS (SELECT min(row_id) AS row_id, Selling_Price AS sp FROM f
       GROUP BY listed_at, Car_Name, Year, Selling_Price, Present_Price, Driven_kms, Fuel_Type,
                Selling_type, Transmission, Owner),
 z AS (SELECT count(*) AS rows_after,
-             count(*) = count_if(k.sp IS NOT DISTINCT FROM r.Selling_Price) AS target_preserved
+             count(*) = count(*) FILTER (WHERE k.sp IS NOT DISTINCT FROM r.Selling_Price) AS target_preserved
       FROM k LEFT JOIN car_listings r USING (row_id))
 SELECT rows_before, CAST(11 AS BIGINT) AS columns_before, CAST(missing_before AS BIGINT) AS missing_before,
        CAST(missing_after AS BIGINT) AS missing_after, negative_values, future_year, price_above_showroom,

@@ -60,9 +60,9 @@ def prediction_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
 PREDICTION_SANITY_SQL = """
 WITH d AS (SELECT pred_id, any_value(run_id) AS run_id, any_value(Predicted_Selling_Price) AS p
            FROM price_predictions GROUP BY pred_id)
-SELECT run_id, count(*) AS rows, count_if(isnan(p)) AS nan_predictions,
-       count_if(p IS NULL) AS null_predictions, count_if(isnan(p)) > 0 AS any_nan,
-       count_if(NOT isnan(p) AND p < 0) AS negatives,
+SELECT run_id, count(*) AS rows, count(*) FILTER (WHERE isnan(p)) AS nan_predictions,
+       count(*) FILTER (WHERE p IS NULL) AS null_predictions, count(*) FILTER (WHERE isnan(p)) > 0 AS any_nan,
+       count(*) FILTER (WHERE NOT isnan(p) AND p < 0) AS negatives,
        min(p) FILTER (WHERE NOT isnan(p)) AS min_prediction,
        max(p) FILTER (WHERE NOT isnan(p)) AS max_prediction
 FROM d GROUP BY run_id

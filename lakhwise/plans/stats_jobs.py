@@ -58,7 +58,7 @@ def corr_price_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CORR_PRICE_PAIR_SQL = f"""
 WITH {FEATURE_TABLE_CTE}
-SELECT regr_count(Selling_Price, Present_Price) AS n,
+SELECT CAST(regr_count(Selling_Price, Present_Price) AS BIGINT) AS n,
        CASE WHEN isnan(corr(Selling_Price, Present_Price)) THEN NULL
             ELSE corr(Selling_Price, Present_Price) END AS corr
 FROM ft
@@ -74,7 +74,7 @@ CORR_WITH_TARGET_SQL = f"""
 WITH {FEATURE_TABLE_CTE},
 l AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS x, Selling_Price AS y FROM ft"
                           for c in ["Present_Price", "Driven_kms", "Owner", "Car_Age", "Year"])}),
-c AS (SELECT feature, regr_count(y, x) AS n, corr(y, x) AS r FROM l GROUP BY feature),
+c AS (SELECT feature, CAST(regr_count(y, x) AS BIGINT) AS n, corr(y, x) AS r FROM l GROUP BY feature),
 d AS (SELECT feature, n, CASE WHEN isnan(r) THEN NULL ELSE greatest(-1.0, least(1.0, r)) END AS corr FROM c)
 SELECT feature, n, corr,
        CASE WHEN corr IS NULL THEN NULL
@@ -157,7 +157,7 @@ f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
 SELECT f.variable, f.label, n, q1, median, q3,
        min(value) FILTER (WHERE value >= lo) AS whisker_low,
        max(value) FILTER (WHERE value <= hi) AS whisker_high,
-       count_if(value < lo OR value > hi) AS outliers
+       count(*) FILTER (WHERE value < lo OR value > hi) AS outliers
 FROM f JOIN l USING (variable, label)
 GROUP BY f.variable, f.label, n, q1, median, q3
 """
