@@ -62,8 +62,13 @@ def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     for i, a in enumerate(cols):
         for b in cols[i:]:
             names[(a, b)] = names[(b, a)] = f"p{len(names)}"
-    row = df.agg(*[pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(n)
-                   for (a, b), n in names.items() if cols.index(a) <= cols.index(b)])
+    def agg(a, b):
+        x, y = F.col(a).cast("double"), F.col(b).cast("double")
+        if a == b:
+            # A column against itself: 1 when it has spread, else NULL.
+            return F.when(F.var_pop(x) > 0, F.lit(1.0))
+        return pearson(x, y)
+    row = df.agg(*[agg(a, b).alias(n) for (a, b), n in names.items() if cols.index(a) <= cols.index(b)])
     cells = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(names[(a, b)]).alias("corr"))
              for a in cols for b in cols]
     return row.select(F.explode(F.array(*cells)).alias("c")).select("c.*")

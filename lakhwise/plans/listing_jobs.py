@@ -16,29 +16,39 @@ from lakhwise.sources.csv import read_csv, write_csv
 from lakhwise.sources.tables import SCHEMAS
 
 
-def _fact(metric: str, subject: str, value) -> F.Column:
-    return F.struct(F.lit(metric).alias("metric"), F.lit(subject).alias("subject"),
-                    F.lit(value).cast("double").alias("value") if not isinstance(value, F.Column)
-                    else value.cast("double").alias("value"))
-
-
 def inspect_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the raw feed as (metric, subject, value) facts; nothing is changed."""
     raw = listings(spark, data_dir)
     cols = raw.columns
-    facts = [_fact("rows", "", F.count(F.lit(1))), _fact("columns", "", F.lit(len(cols)))]
+    # One narrow aggregate (non-null counts, ranges, negatives); the facts are laid
+    # out by a projection of that single row.
+    aggs = [F.count(F.lit(1)).alias("__rows"), *[F.count(c).alias(f"nn__{c}") for c in cols],
+            F.count_if(F.col("Year") > REFERENCE_YEAR).alias("__future")]
+    for c in LISTING_NUMERIC:
+        aggs += [F.min(c).alias(f"min__{c}"), F.max(c).alias(f"max__{c}"), F.avg(c).alias(f"mean__{c}"),
+                 F.count_if(F.col(c) < 0).alias(f"neg__{c}")]
+    row = raw.agg(*aggs)
+
+    def fact(metric, subject, value):
+        return F.struct(F.lit(metric).alias("metric"), F.lit(subject).alias("subject"),
+                        value.cast("double").alias("value"))
+    nulls = {c: F.col("__rows") - F.col(f"nn__{c}") for c in cols}
+    facts = [fact("rows", "", F.col("__rows")), fact("columns", "", F.lit(len(cols)))]
     for c in cols:
-        facts += [_fact("nulls", c, F.count_if(F.col(c).isNull())), _fact("non_null", c, F.count(c))]
-    facts.append(_fact("null_cells", "", quality.null_cells(raw)))
+        facts += [fact("nulls", c, nulls[c]), fact("non_null", c, F.col(f"nn__{c}"))]
+    facts.append(fact("null_cells", "", reduce(lambda a, b: a + b, nulls.values())))
     for c in LISTING_NUMERIC:
-        facts += [_fact("min", c, F.min(c)), _fact("max", c, F.max(c)), _fact("mean", c, F.avg(c)),
-                  _fact("negative", c, F.count_if(F.col(c) < 0))]
-    facts.append(_fact("future_year", "Year", F.count_if(F.col("Year") > REFERENCE_YEAR)))
-    scan = raw.agg(F.array(*facts).alias("f")).select(F.explode("f").alias("f")).select("f.*")
-    repeats = dedup.duplicate_count(raw).select(
+        facts += [fact(m, c, F.col(f"{k}__{c}")) for m, k in
+                  [("min", "min"), ("max", "max"), ("mean", "mean"), ("negative", "neg")]]
+    facts.append(fact("future_year", "Year", F.col("__future")))
+    scan = row.select(F.explode(F.array(*facts)).alias("f")).select("f.*")
+    # Copy groups hold every distinct row, hence every distinct label: one shuffle
+    # (reused by both branches) serves the repeat count and the label counts.
+    groups = dedup.group_sizes(raw)
+    repeats = groups.agg(F.sum(F.col("group_size") - 1).alias("r")).select(
         F.lit("repeats").alias("metric"), F.lit("").alias("subject"),
-        F.col("repeats").cast("double").alias("value"))
-    distinct = profile.distinct_count(raw, LISTING_TEXT).select(
+        F.coalesce(F.col("r"), F.lit(0)).cast("double").alias("value"))
+    distinct = profile.distinct_count(groups.select(*LISTING_TEXT), LISTING_TEXT).select(
         F.lit("distinct").alias("metric"), F.col("name").alias("subject"),
         F.col("distinct").cast("double").alias("value"))
     return reduce(DataFrame.unionByName, [scan, repeats, distinct])
