@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from lakhwise.config import REFERENCE_YEAR, ROW_ID
 
+# Salt values for joining copy groups back to the feed.
+DUP_SALTS = 32
+
 
 def value_columns(df: DataFrame, id_col: str = ROW_ID) -> list[str]:
     return [c for c in df.columns if c != id_col]
@@ -63,12 +66,14 @@ def duplicate_rows(df: DataFrame, id_col: str = ROW_ID) -> DataFrame:
     """Every member of every group with two or more copies, with size and first id.
 
     The groups are found with a pre-aggregated hash aggregate and joined back on
-    all value columns (null-safe). Adaptive execution broadcasts the group list
-    when it turns out small and splits a skewed key otherwise; no window has to
-    hold a hot group in one task.
+    all value columns (null-safe) plus a salt: raw rows take a salt from their id
+    and each group is repeated once per salt, so a group holding a large share of
+    the feed is spread over many tasks. No window has to hold a hot group.
     """
     cols = value_columns(df, id_col)
     groups = group_sizes(df, id_col).filter(F.col("group_size") > 1)
     g = groups.select(*[F.col(c).alias(f"__g_{c}") for c in cols], "group_size", "first_row_id")
-    cond = [df[c].eqNullSafe(g[f"__g_{c}"]) for c in cols]
-    return df.join(g, cond, "inner").select(*df.columns, "group_size", "first_row_id")
+    big = df.withColumn("__salt", F.pmod(F.xxhash64(F.col(id_col)), F.lit(DUP_SALTS)).cast("int"))
+    rep = g.withColumn("__gsalt", F.explode(F.sequence(F.lit(0), F.lit(DUP_SALTS - 1))))
+    cond = [big[c].eqNullSafe(rep[f"__g_{c}"]) for c in cols] + [big["__salt"] == rep["__gsalt"]]
+    return big.join(rep, cond, "inner").select(*df.columns, "group_size", "first_row_id")

@@ -4,7 +4,7 @@ The log is de-duplicated on its entry id (re-delivered entries repeat the whole
 row). Per-run results are grouped aggregates (map-side combined, so a run that
 holds a third of the log costs one partial row per partition); per-run scalars
 needed on every row (axis limits, histogram ranges) are one row per run joined
-back, which adaptive execution broadcasts. Top-k per run uses a ranking window
+back through a salted join, so the hot run spreads over many tasks. Top-k per run uses a ranking window
 with a limit, which Spark evaluates as a partial top-k before the shuffle.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakhwise.functions.stats import nan_to_null
+from lakhwise.operators.joins import salted_join
 from lakhwise.operators.models import regression_metrics
 from lakhwise.operators.stats import histogram
 
@@ -76,7 +77,7 @@ def residual_summary(log: DataFrame) -> DataFrame:
 
 
 def residual_histogram(log: DataFrame, bins: int = 20) -> DataFrame:
-    return histogram(residuals(log), "error", bins, keys=["run_id"])
+    return histogram(residuals(log), "error", bins, keys=["run_id"], salt_from="pred_id")
 
 
 def parity_series(log: DataFrame, margin: float = 1.05) -> DataFrame:
@@ -84,7 +85,7 @@ def parity_series(log: DataFrame, margin: float = 1.05) -> DataFrame:
     p = pairs(log)
     lim = p.groupBy("run_id").agg(
         (F.greatest(F.max("actual"), F.max("predicted")) * margin).alias("axis_limit"))
-    return p.join(lim, "run_id").select("pred_id", "run_id", "actual", "predicted", "axis_limit")
+    return salted_join(p, lim, ["run_id"], salt_from="pred_id").select("pred_id", "run_id", "actual", "predicted", "axis_limit")
 
 
 def top_errors(log: DataFrame, k: int = 5) -> DataFrame:
@@ -112,7 +113,7 @@ def band_columns(pred, mae):
 def prediction_band(log: DataFrame, runs: DataFrame) -> DataFrame:
     c = clean_log(log)
     mae = runs.select("run_id", F.col("MAE").alias("mae"))
-    j = c.join(mae, "run_id", "left")
+    j = salted_join(c, mae, ["run_id"], salt_from="pred_id", how="left")
     lo, hi = band_columns(F.col(PREDICTED), F.col("mae"))
     return j.select("pred_id", F.col(PREDICTED).alias("predicted"), "mae",
                     lo.alias("band_low"), hi.alias("band_high"))

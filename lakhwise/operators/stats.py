@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakhwise.config import ROW_ID
 from lakhwise.functions.stats import (exact_quantiles, pair_count, pearson, sample_std,
                                       unbiased_skewness)
+from lakhwise.operators.joins import salted_join
 from lakhwise.operators.profile import long_values
 
 
@@ -120,14 +121,17 @@ def _bin_index(x, lo, width, bins: int):
     return F.least(F.greatest(raw, F.lit(1)), F.lit(bins))
 
 
-def histogram(df: DataFrame, col: str, bins: int, keys: list[str] | None = None) -> DataFrame:
+def histogram(df: DataFrame, col: str, bins: int, keys: list[str] | None = None,
+              salt_from: str | None = None) -> DataFrame:
     """Equal-width bin counts between min and max, per key group; empty bins kept.
 
     Bin i covers [lo + (i-1)w, lo + iw); the maximum lands in the last bin. A zero
-    range is widened by 0.5 each way. The per-group range is one row per group.
+    range is widened by 0.5 each way. The per-group range is one row per group;
+    with ``salt_from`` (a per-row column) it joins back salted, for skewed keys.
     """
     keys = keys or []
-    vals = df.select(*keys, F.col(col).cast("double").alias("__x")).filter(F.col("__x").isNotNull())
+    extra = [salt_from] if salt_from and keys else []
+    vals = df.select(*keys, *extra, F.col(col).cast("double").alias("__x")).filter(F.col("__x").isNotNull())
     rng = vals.groupBy(*keys).agg(F.min("__x").alias("__lo0"), F.max("__x").alias("__hi0"))
     rng = rng.select(*keys,
                      F.when(F.col("__lo0") == F.col("__hi0"), F.col("__lo0") - 0.5)
@@ -135,7 +139,12 @@ def histogram(df: DataFrame, col: str, bins: int, keys: list[str] | None = None)
                      F.when(F.col("__lo0") == F.col("__hi0"), F.col("__hi0") + 0.5)
                      .otherwise(F.col("__hi0")).alias("__hi"))
     rng = rng.withColumn("__w", (F.col("__hi") - F.col("__lo")) / bins)
-    binned = (vals.join(rng, keys, "inner") if keys else vals.crossJoin(F.broadcast(rng)))
+    if not keys:
+        binned = vals.crossJoin(F.broadcast(rng))
+    elif salt_from:
+        binned = salted_join(vals, rng, keys, salt_from=salt_from)
+    else:
+        binned = vals.join(rng, keys, "inner")
     counts = (binned.select(*keys, _bin_index(F.col("__x"), F.col("__lo"), F.col("__w"), bins).alias("bin"))
               .groupBy(*keys, "bin").agg(F.count(F.lit(1)).cast("long").alias("count")))
     grid = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
