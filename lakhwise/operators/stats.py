@@ -198,7 +198,8 @@ def boxplot_stats(df: DataFrame, dims: list[str], target: str) -> DataFrame:
          .withColumn("__hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     fences = q.select("variable", "label", "__lo_f", "__hi_f")
     v = F.col("value")
-    w = lv.join(fences, ["variable", "label"]).groupBy("variable", "label").agg(
+    # One label can hold most rows: the fences join back salted by value.
+    w = salted_join(lv, fences, ["variable", "label"], salt_from="value").groupBy("variable", "label").agg(
         F.min(F.when(v >= F.col("__lo_f"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("__hi_f"), v)).alias("whisker_high"),
         F.count_if((v < F.col("__lo_f")) | (v > F.col("__hi_f"))).cast("long").alias("outliers"))
