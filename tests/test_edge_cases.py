@@ -202,3 +202,28 @@ def test_first_seen_order_across_id_ranges(spark):
                ids_per_bucket=16, name="p").withColumn("seen_order", F.col("p") + 1).collect()}
     firsts = sorted(v[0] for v in got.values())
     assert all(got[k][1] == firsts.index(got[k][0]) + 1 for k in got)
+
+
+def test_salted_join_matches_plain_join_with_a_hot_key(spark):
+    from lakhwise.operators.joins import salted_join
+    big = spark.range(0, 3000).select(F.col("id").alias("pred_id"),
+                                      F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50)
+                                      .alias("run_id"))
+    small = spark.range(0, 40).select(F.col("id").alias("run_id"), (F.col("id") * 1.5).alias("mae"))
+    for how in ["inner", "left"]:
+        want = sorted(big.join(small, "run_id", how).select("pred_id", "run_id", "mae").collect())
+        got = sorted(salted_join(big, small, ["run_id"], salt_from="pred_id", salts=8, how=how)
+                     .select("pred_id", "run_id", "mae").collect())
+        assert got == want
+
+
+def test_duplicate_rows_with_one_dominant_group(spark):
+    rows = [(i, "same", 1.0) for i in range(1, 500)] + [(1000 + i, f"u{i}", float(i)) for i in range(50)]
+    rows += [(2000, None, None), (2001, None, None)]
+    df = spark.createDataFrame(rows, "row_id long, s string, v double")
+    out = dedup.duplicate_rows(df).collect()
+    assert len(out) == 499 + 2
+    big = [r for r in out if r["s"] == "same"]
+    assert all(r["group_size"] == 499 and r["first_row_id"] == 1 for r in big)
+    nulls = [r for r in out if r["s"] is None]
+    assert all(r["group_size"] == 2 and r["first_row_id"] == 2000 for r in nulls)
