@@ -107,16 +107,13 @@ def distinct_values_first_seen(df: DataFrame, cols: list[str], id_col: str = ROW
 def distinct_count(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Exact number of distinct non-null values per column.
 
-    Values are unpivoted as text (doubles keep their full value in text form),
-    de-duplicated with a pre-aggregated hash aggregate and counted per column.
+    One aggregate of ``count(DISTINCT c)`` per column: Spark plans it as one
+    ``Expand`` with a partial (map-side) de-duplication per column, with no cast of
+    the values to text.
     """
     cols = cols or df.columns
-    lv = long_values(df, cols, "string").filter(F.col("value").isNotNull())
-    d = lv.select("name", "value").distinct()
-    counted = d.groupBy("name").agg(F.count(F.lit(1)).cast("long").alias("distinct"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "name string")
-    return (names.join(counted, "name", "left")
-            .select("name", F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct")))
+    row = df.agg(*[F.count_distinct(c).cast("long").alias(c) for c in cols])
+    return row.unpivot([], cols, "name", "distinct")
 
 
 def approx_distinct(df: DataFrame, cols: list[str], rsd: float = 0.02,
