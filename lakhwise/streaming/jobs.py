@@ -18,6 +18,7 @@ never be counted; use the RocksDB state store provider for large feeds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakhwise.config import CATEGORY_DIMENSIONS, REFERENCE_YEAR, TARGET
@@ -28,6 +29,14 @@ from lakhwise.plans.request_jobs import DEFAULT_RUN, load_run
 from lakhwise.streaming.common import run_available, stream_dirs, stream_table
 
 
+def _published(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The latest published summary; empty when no trigger has had input yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _publisher(path: str):
     def publish(batch: DataFrame, _epoch: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(path)
@@ -69,8 +78,12 @@ def stream_listing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                 .foreachBatch(_publisher(out_d)).trigger(availableNow=True).start())
     run_available(totals)
     run_available(distinct)
-    t = spark.read.parquet(out_t)
-    d = spark.read.parquet(out_d)
+    zero_t = spark.createDataFrame([(0, 0, 0, 0, 0)], "rows long, null_cells long, negative_values long, "
+                                   "future_rows long, above_showroom long")
+    t = _published(spark, out_t, zero_t.schema).unionByName(zero_t).agg(
+        *[F.max(c).alias(c) for c in zero_t.columns])
+    d = _published(spark, out_d, "distinct_rows long").agg(
+        F.coalesce(F.max("distinct_rows"), F.lit(0)).alias("distinct_rows"))
     return t.crossJoin(d).select(
         "rows", (F.col("rows") - F.col("distinct_rows")).alias("repeats"), "null_cells",
         "negative_values", "future_rows", "above_showroom",
@@ -90,7 +103,7 @@ def stream_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     q = (agg.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
          .foreachBatch(_publisher(out)).trigger(availableNow=True).start())
     run_available(q)
-    pub = spark.read.parquet(out)
+    pub = _published(spark, out, agg.schema)
     return pub.select("Variable", "Category",
                       F.try_divide(F.col("__sum"), F.col("__n")).alias("Average_Selling_Price"), "Count")
 
@@ -116,7 +129,7 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     q = (sums.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
          .foreachBatch(_publisher(out)).trigger(availableNow=True).start())
     run_available(q)
-    pub = spark.read.parquet(out)
+    pub = _published(spark, out, sums.schema)
     n = F.col("n")
     sst = F.col("saa") - F.col("sa") * F.col("sa") / n
     return pub.select(

@@ -104,3 +104,12 @@ def test_stream_resumes_in_a_new_application(spark, feed, tmp_path):
     want = stats.category_summary(dedup_keep_first(_batch(spark, d, "car_listings", [1, 2])),
                                   CATEGORY_DIMENSIONS, TARGET)
     assert _rows(resumed) == _rows(want)
+
+
+def test_streams_over_an_empty_feed(spark, small_dir):
+    """No listing or log file has arrived yet: zero counts and empty summaries."""
+    d = tempfile.mkdtemp(prefix="lakhwise-empty-")
+    q = jobs.stream_listing_quality(spark, d).collect()
+    assert len(q) == 1 and q[0]["rows"] == 0 and q[0]["repeats"] == 0 and q[0]["unusual_found"] is False
+    assert jobs.stream_category_summary(spark, d).count() == 0
+    assert jobs.stream_run_metrics(spark, d).count() == 0
