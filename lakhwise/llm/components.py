@@ -36,7 +36,7 @@ def components(edges: DataFrame) -> DataFrame:
     logarithm of the longest chain. Edges never leave the cluster: only a count and a
     checksum do.
     """
-    edges = edges.filter("a != b").select("a", "b").distinct()
+    edges = written(edges.filter("a != b").select("a", "b").distinct(), "edges")
     seen = None
     while True:
         edges = written(_to_smallest(_to_smallest(edges, True), False), "edges")

@@ -30,6 +30,9 @@ BAND_ROWS = 6
 MISS = 1e-9
 #: Shingles that one search task holds (8 bytes each), if no single text is longer.
 TASK_SHINGLES = 1 << 20
+#: Up to so many sets with possible partners, their ids go to the texts (some 20 MB); beyond,
+#: both are shuffled.
+BROADCAST_SETS = 200_000
 
 
 def shingle_sets(slab: R.Slab, size: int) -> list[np.ndarray]:
@@ -159,7 +162,7 @@ def _search(docs: DataFrame, near: DataFrame, carriers: DataFrame, size: int, pe
     """
     members = written(near.join(carriers, "node"), "members")
     sizes = members.groupBy("root").agg(F.sum("n_shingles").alias("weight"))
-    total = sizes.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+    total, count = members.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count(F.lit(1))).first()
     packs = total // TASK_SHINGLES + 1
     large = sizes.filter(F.col("weight") > TASK_SHINGLES).select(
         "root", F.ceil(F.col("weight") / (TASK_SHINGLES // 2)).cast("int").alias("blocks"))
@@ -168,6 +171,8 @@ def _search(docs: DataFrame, near: DataFrame, carriers: DataFrame, size: int, pe
         F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                     lambda i: F.xxhash64("root", F.least(i, block), F.greatest(i, block))))
     placed = members.join(large, "root", "left").select(F.col("carrier").alias("doc_id"), "node", task.alias("tasks"))
+    if count <= BROADCAST_SETS:
+        placed = F.broadcast(placed)
     texts = docs.join(placed, "doc_id").select(F.explode("tasks").alias("task"), "node", "text")
 
     def search(table: pa.Table) -> pa.Table:
