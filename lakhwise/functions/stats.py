@@ -3,9 +3,9 @@
 * Pearson correlation that skips nulls pair by pair and yields NULL (never an
   error) for fewer than two pairs or a constant side.
 * Bias-corrected sample skewness (Spark's ``skewness`` is the population form).
-* Exact interpolated quantiles: ``percentile``/``median`` interpolate at
-  ``p * (n - 1)``; ``percentile_approx`` does not and is only used where a rank
-  error is acceptable.
+
+A column is constant when its minimum equals its maximum. Its computed variance need not be
+exactly 0: sums of 0.1, say, are rounded differently in every partition.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ def pearson(a: str | Column, b: str | Column) -> Column:
     """Pearson correlation over rows where both sides are non-null.
 
     Uses the co-moment aggregates, which already drop a pair when either side is
-    null; ``try_divide`` turns a zero spread into NULL instead of an ANSI error.
+    null; a constant side gives NULL.
     The result is clamped to [-1, 1] against rounding.
     """
     a, b = _col(a), _col(b)
     r = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
     # least/greatest skip NULL, so clamp only a defined value.
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    both = a.isNotNull() & b.isNotNull()
+    varies = [F.min(F.when(both, x)) < F.max(F.when(both, x)) for x in (a, b)]
+    return F.when(varies[0] & varies[1] & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pair_count(a: str | Column, b: str | Column) -> Column:
@@ -45,7 +47,7 @@ def unbiased_skewness(c: str | Column) -> Column:
     n = F.count(c)
     g1 = F.skewness(c)
     return (F.when(n < 3, F.lit(None).cast("double"))
-            .when(F.var_pop(c) == 0, F.lit(0.0))
+            .when(F.min(c) == F.max(c), F.lit(0.0))
             .otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2)))
 
 
@@ -54,15 +56,6 @@ def sample_std(c: str | Column) -> Column:
     return F.stddev_samp(_col(c).cast("double"))
 
 
-def exact_quantiles(c: str | Column, probs: list[float]) -> Column:
-    """Exact quantiles by linear interpolation at ``p * (n - 1)``.
-
-    The aggregation buffer holds one entry per distinct value of the group, so it
-    is sized by the column's domain, not by its row count.
-    """
-    return F.percentile(_col(c).cast("double"), probs)
-
-
 def nan_to_null(c: str | Column) -> Column:
     """Treat NaN as missing."""
     c = _col(c)

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakhwise.operators.profile import long_values
+from lakhwise.operators.quantiles import grouped_quantiles
 
 
 def medians(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row: exact median (mean of the two middle values when even) per column."""
-    return df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols])
+    q = grouped_quantiles(long_values(df, cols), ["name"], "value", [0.5])
+    return q.agg(*[F.max(F.when(F.col("name") == c, F.col("q")[0])).alias(c) for c in cols])
 
 
 def modes_long(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -44,9 +46,10 @@ def fill_median(df: DataFrame, cols: list[str]) -> DataFrame:
                            if c in cols else F.col(c) for c in df.columns])
 
 
-def fill_mode(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Nulls in ``cols`` take the column's most frequent value; nothing is trimmed."""
-    m = modes_row(df, cols).select(*[F.col(c).alias(f"__m_{c}") for c in cols])
+def fill_mode(df: DataFrame, cols: list[str], fitted_on: DataFrame | None = None) -> DataFrame:
+    """Nulls in ``cols`` take the column's most frequent value (in ``fitted_on``, if given);
+    nothing is trimmed."""
+    m = modes_row(df if fitted_on is None else fitted_on, cols).select(*[F.col(c).alias(f"__m_{c}") for c in cols])
     joined = df.crossJoin(F.broadcast(m))
     return joined.select(*[F.coalesce(F.col(c), F.col(f"__m_{c}")).alias(c)
                            if c in cols else F.col(c) for c in df.columns])

@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 
 from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, ROW_ID, TARGET
 from lakhwise.functions.split import is_test
-from lakhwise.operators.clean import modes_long
+from lakhwise.operators.clean import fill_mode, modes_long
 from lakhwise.operators.profile import long_values
-
-# A training label set larger than this is not a categorical input.
-MAX_LABELS_PER_INPUT = 10_000
+from lakhwise.operators.quantiles import for_every_name, grouped_quantiles
 
 
 @dataclass(frozen=True)
@@ -58,8 +56,9 @@ def project_inputs(df: DataFrame, spec: FeatureSpec) -> DataFrame:
 def numeric_fills(train: DataFrame, cols: list[str]) -> DataFrame:
     """(name, n, fill): exact median of each input's non-null training values."""
     lv = long_values(train, cols)
-    return lv.groupBy("name").agg(F.count("value").cast("long").alias("n"),
-                                  F.median("value").alias("fill"))
+    q = grouped_quantiles(lv, ["name"], "value", [0.5]).select("name", F.col("q")[0].alias("fill"))
+    counts = lv.groupBy("name").agg(F.count("value").cast("long").alias("n"))
+    return for_every_name(counts.join(q, "name", "left"), cols, "n")
 
 
 def categorical_fills(train: DataFrame, cols: list[str]) -> DataFrame:
@@ -97,14 +96,10 @@ class Preprocessing:
             nf = {r["name"]: r["fill"] for r in numeric_fills(train, spec.numeric).collect()}
         if not spec.categorical:
             return cls(spec, {c: nf.get(c) for c in spec.numeric}, {}, labels)
-        # One job: training rows per (input, label); model-sized, bounded below.
+        # One job: training rows per (input, label); as many rows as the model has inputs.
         lv = long_values(train, spec.categorical, "string").filter(F.col("value").isNotNull())
         counts = lv.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
-        limit = MAX_LABELS_PER_INPUT * len(spec.categorical) + 1
-        rows = counts.limit(limit).collect()
-        if len(rows) >= limit:
-            raise ValueError("too many distinct labels to one-hot encode")
-        for r in rows:
+        for r in counts.collect():
             labels[r["name"]].append(r["value"])
             best = cf.get(r["name"])
             # Most frequent label; the smallest (code-point order) wins a tie.
@@ -167,18 +162,14 @@ class Preprocessing:
         return [f"{prefix}{i}" for i in range(len(self.feature_names()))]
 
 
-def one_hot_long(df: DataFrame, prep: Preprocessing, id_col: str = ROW_ID) -> DataFrame:
+def one_hot_long(df: DataFrame, train: DataFrame, cols: list[str], id_col: str = ROW_ID) -> DataFrame:
     """(id, name, label, value): one 0/1 row per row, input and training label.
 
-    The label list is a broadcast of the fitted labels (model-sized); nulls take
-    the training mode first; unseen labels give zeros everywhere.
+    Labels and modes stay on the cluster. Nulls take the training mode first; unseen labels
+    give zeros everywhere.
     """
-    spark = df.sparkSession
-    cats = prep.spec.categorical
-    lab_rows = [(c, lab) for c in cats for lab in prep.labels[c]]
-    labels = spark.createDataFrame(lab_rows, "name string, label string")
-    filled = df.select(id_col, *[prep.filled(c).alias(c) for c in cats])
-    lv = filled.unpivot([id_col], cats, "name", "__v")
-    return (lv.join(F.broadcast(labels), "name")
+    filled = fill_mode(df.select(id_col, *cols), cols, fitted_on=train)
+    lv = filled.unpivot([id_col], cols, "name", "__v")
+    return (lv.join(training_labels(train, cols), "name")
             .select(id_col, "name", "label",
                     F.coalesce((F.col("__v") == F.col("label")).cast("int"), F.lit(0)).alias("value")))

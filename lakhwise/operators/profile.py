@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakhwise.config import ROW_ID
-from lakhwise.functions.stats import exact_quantiles, sample_std
+from lakhwise.functions.stats import sample_std
+from lakhwise.operators.quantiles import for_every_name, grouped_quantiles
 
 
 def is_numeric_type(dt: T.DataType) -> bool:
@@ -69,15 +70,14 @@ def long_values(df: DataFrame, cols: list[str], value_type: str = "double",
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles, max per column."""
     lv = long_values(df, cols)
-    q = exact_quantiles("value", [0.25, 0.5, 0.75])
+    q = grouped_quantiles(lv, ["name"], "value", [0.25, 0.5, 0.75])
     out = lv.groupBy("name").agg(
         F.count("value").cast("long").alias("count"),
         F.avg("value").alias("mean"),
         sample_std("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("q"),
-        F.max("value").alias("max"))
-    return out.select("name", "count", "mean", "std", "min",
+        F.max("value").alias("max")).join(q, "name", "left")
+    return for_every_name(out, cols, "count").select("name", "count", "mean", "std", "min",
                       F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                       F.col("q")[2].alias("q75"), "max")
 
@@ -116,25 +116,14 @@ def distinct_count(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return row.unpivot([], cols, "name", "distinct")
 
 
-def approx_distinct(df: DataFrame, cols: list[str], rsd: float = 0.02,
-                    exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct non-null values per column within ``rsd`` relative error.
+def approx_distinct(df: DataFrame, cols: list[str], log_size: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per column, from one scan.
 
-    HyperLogLog sketches estimate every column in one scan. Columns whose
-    estimate is small are then counted exactly (cheap: their hash tables are
-    small), so low cardinalities are never off by a collision.
+    A theta sketch keeps ``2^log_size`` hashes: exact up to that many values, then within
+    about 1.6 % (two standard errors at 14).
     """
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).collect()[0]
-    exact_cols = [c for c in cols if est[c] < exact_below]
-    parts = []
-    approx_cols = [c for c in cols if c not in exact_cols]
-    if approx_cols:
-        parts.append(df.agg(*[F.approx_count_distinct(c, rsd).cast("long").alias(c)
-                              for c in approx_cols])
-                     .unpivot([], approx_cols, "name", "approx_distinct"))
-    if exact_cols:
-        parts.append(distinct_count(df, exact_cols).withColumnRenamed("distinct", "approx_distinct"))
-    return reduce(DataFrame.unionByName, parts)
+    row = df.agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(c, log_size)).cast("long").alias(c) for c in cols])
+    return row.unpivot([], cols, "name", "approx_distinct")
 
 
 def column_ranges(df: DataFrame, cols: list[str]) -> DataFrame:

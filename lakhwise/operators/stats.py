@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakhwise.config import ROW_ID
-from lakhwise.functions.stats import (exact_quantiles, pair_count, pearson, sample_std,
-                                      unbiased_skewness)
+from lakhwise.functions.stats import pair_count, pearson, sample_std, unbiased_skewness
 from lakhwise.operators.joins import salted_join
 from lakhwise.operators.profile import long_values
+from lakhwise.operators.quantiles import for_every_name, grouped_quantiles
 
 
 def center_and_spread(df: DataFrame, cols: list[str]) -> DataFrame:
     """(name, n, mean, median, std) per column over non-null values."""
     lv = long_values(df, cols)
-    return lv.groupBy("name").agg(F.count("value").cast("long").alias("n"),
-                                  F.avg("value").alias("mean"),
-                                  F.median("value").alias("median"),
-                                  sample_std("value").alias("std"))
+    q = grouped_quantiles(lv, ["name"], "value", [0.5]).select("name", F.col("q")[0].alias("median"))
+    out = lv.groupBy("name").agg(F.count("value").cast("long").alias("n"), F.avg("value").alias("mean"),
+                                 sample_std("value").alias("std")).join(q, "name", "left")
+    return for_every_name(out, cols, "n").select("name", "n", "mean", "median", "std")
 
 
 def skewness(df: DataFrame, col: str) -> DataFrame:
@@ -67,7 +67,7 @@ def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         x, y = F.col(a).cast("double"), F.col(b).cast("double")
         if a == b:
             # A column against itself: 1 when it has spread, else NULL.
-            return F.when(F.var_pop(x) > 0, F.lit(1.0))
+            return F.when(F.min(x) < F.max(x), F.lit(1.0))
         return pearson(x, y)
     row = df.agg(*[agg(a, b).alias(n) for (a, b), n in names.items() if cols.index(a) <= cols.index(b)])
     cells = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(names[(a, b)]).alias("corr"))
@@ -169,7 +169,7 @@ def kde(df: DataFrame, col: str, points: int = 200, hist_bins: int = 25) -> Data
     vals = df.select(x.alias("v")).filter(F.col("v").isNotNull())
     st = vals.agg(F.count(F.lit(1)).alias("n"), sample_std("v").alias("s"),
                   F.min("v").alias("lo"), F.max("v").alias("hi"))
-    st = (st.filter((F.col("n") >= 2) & (F.col("s") > 0))
+    st = (st.filter((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
           .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2)))
     counted = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     grid = df.sparkSession.range(1, points + 1).select(F.col("id").cast("int").alias("point"))
@@ -189,9 +189,9 @@ def kde(df: DataFrame, col: str, points: int = 200, hist_bins: int = 25) -> Data
 def boxplot_stats(df: DataFrame, dims: list[str], target: str) -> DataFrame:
     """Quartiles, whiskers (furthest data within 1.5 IQR) and outlier counts per label."""
     lv = labelled_values(df, dims, target).filter(F.col("value").isNotNull())
-    q = lv.groupBy("variable", "label").agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
-        exact_quantiles("value", [0.25, 0.5, 0.75]).alias("q"))
+    keys = ["variable", "label"]
+    q = (lv.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n"))
+         .join(grouped_quantiles(lv, keys, "value", [0.25, 0.5, 0.75]), keys))
     q = q.select("variable", "label", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                  F.col("q")[2].alias("q3"))
     q = q.withColumn("__lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \

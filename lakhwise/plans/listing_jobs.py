@@ -7,13 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakhwise.config import LISTING_NUMERIC, LISTING_TEXT, REFERENCE_YEAR
+from lakhwise.config import LISTING_NUMERIC, LISTING_TEXT, REFERENCE_YEAR, TARGET
 from lakhwise.operators import clean, dedup, profile, quality
 from lakhwise.operators.dedup import dedup_keep_first
 from lakhwise.plans.common import FEATURE_TABLE_CTE, features, listings
 from lakhwise.session import result_path
 from lakhwise.sources.csv import read_csv, write_csv
-from lakhwise.sources.tables import SCHEMAS
+from lakhwise.sources.tables import SCHEMAS, read_as_stored
 
 
 def inspect_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,23 +102,31 @@ def clean_listings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The filled table is not written; rows are counted, never dropped by a check.
     """
     raw = listings(spark, data_dir)
-    filled = clean.fill_mode(clean.fill_median(raw, LISTING_NUMERIC), LISTING_TEXT)
+    # Fill values and thresholds are a dozen numbers: as constants, no branch computes them again.
+    fills = {**clean.medians(raw, LISTING_NUMERIC).first().asDict(), **clean.modes_row(raw, LISTING_TEXT).first().asDict()}
+    value = lambda c: F.col(c).cast("double") if c in LISTING_NUMERIC else F.col(c)
+    filled = raw.select(*[F.coalesce(value(c), F.lit(fills[c])).alias(c) if fills.get(c) is not None else value(c).alias(c)
+                          for c in raw.columns],
+                        sum([F.col(c).isNull().cast("long") for c in raw.columns], F.lit(0)).alias("__missing"),
+                        F.col(TARGET).isNull().cast("int").alias("__no_price"))
     out_cols = ["Selling_Price", "Present_Price", "Driven_kms"]
-    thr = quality.outlier_thresholds(filled, out_cols)
+    thr = quality.outlier_thresholds(filled, out_cols).first()
     neg = reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in out_cols])
-    counts = filled.crossJoin(F.broadcast(thr)).agg(
+    counts = filled.agg(
         F.count(F.lit(1)).cast("long").alias("rows_before"),
-        quality.null_cells(filled).alias("missing_after"),
+        F.coalesce(F.sum("__missing"), F.lit(0)).cast("long").alias("missing_before"),
+        quality.null_cells(filled.select(*raw.columns)).alias("missing_after"),
         F.count_if(neg).cast("long").alias("negative_values"),
         F.coalesce(F.bool_or(F.col("Year") > REFERENCE_YEAR), F.lit(False)).alias("future_year"),
         F.count_if(F.col("Selling_Price") > F.col("Present_Price")).cast("long").alias("price_above_showroom"),
-        *[F.count_if(F.col(c) > F.col(f"{c}__thr")).cast("long").alias(a)
+        *[F.count_if(F.col(c) > F.lit(thr[f"{c}__thr"]).cast("double")).cast("long").alias(a)
           for c, a in zip(out_cols, ["outliers_selling", "outliers_present", "outliers_kms"])])
-    before = raw.agg(quality.null_cells(raw).alias("missing_before"))
-    kept = dedup_keep_first(filled)
-    preserved = quality.check_target_preserved(raw, kept).select(
-        F.col("kept").alias("rows_after"), F.col("preserved").alias("target_preserved"))
-    row = counts.crossJoin(before).crossJoin(preserved)
+    # A kept row's price differs from the raw one exactly where it was filled in.
+    kept = (filled.groupBy(*[c for c in raw.columns if c != "row_id"])
+            .agg(F.min(F.struct("row_id", "__no_price")).alias("first"))
+            .agg(F.count(F.lit(1)).cast("long").alias("rows_after"),
+                 (F.coalesce(F.sum("first.__no_price"), F.lit(0)) == 0).alias("target_preserved")))
+    row = counts.crossJoin(kept)
     return row.select(
         "rows_before", F.lit(len(raw.columns)).cast("long").alias("columns_before"),
         "missing_before", "missing_after", "negative_values", "future_year",
@@ -150,14 +158,14 @@ BUILD_FEATURE_TABLE_SQL = f"WITH {FEATURE_TABLE_CTE} SELECT * FROM ft"
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_shape(listings(spark, data_dir))
+    return profile.profile_shape(read_as_stored(spark, data_dir, "car_listings"))
 
 
 PROFILE_SHAPE_SQL = "SELECT count(*) AS rows, CAST(11 AS BIGINT) AS columns FROM car_listings"
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_schema(listings(spark, data_dir))
+    return profile.profile_schema(read_as_stored(spark, data_dir, "car_listings"))
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +286,7 @@ SELECT name, min(v) AS min, max(v) AS max, avg(v) AS mean FROM l GROUP BY name
 
 
 def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.numeric_columns(listings(spark, data_dir))
+    return profile.numeric_columns(read_as_stored(spark, data_dir, "car_listings"))
 
 
 def check_negative_values(spark: SparkSession, data_dir: str) -> DataFrame:

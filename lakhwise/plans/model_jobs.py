@@ -71,8 +71,8 @@ def _prep(spark, data_dir):
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft, _, prep = _prep(spark, data_dir)
-    return feat.one_hot_long(ft, prep)
+    ft, train = _train(spark, data_dir)
+    return feat.one_hot_long(ft, train, SPEC.categorical)
 
 
 ONE_HOT_ENCODE_SQL = f"""

@@ -111,7 +111,7 @@ def score_request_table(spark: SparkSession, data_dir: str, run_id: int = DEFAUL
     """Price every request with a stored linear run; writes the scored table."""
     run = load_run(spark, data_dir, run_id, with_mae=True)
     scored = scoring.score_table(_requests(spark, data_dir), run)
-    path = result_path(spark, data_dir, "scored_requests")
+    path = result_path(spark, data_dir, "scored_requests", f"run-{run_id}")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

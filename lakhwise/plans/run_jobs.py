@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakhwise.config import CATEGORY_DIMENSIONS
+from lakhwise.functions.stats import nan_to_null
 from lakhwise.operators import evaluation, explain, selection
 from lakhwise.operators.linear_run import LinearRun
 from lakhwise.plans.common import FEATURE_TABLE_CTE, features
@@ -321,7 +322,7 @@ def batch_predict_listings(spark: SparkSession, data_dir: str, run_id: int = 1)
     run = LinearRun.from_terms(_terms(spark, data_dir), run_id)
     ft = features(spark, data_dir)
     scored = ft.select("row_id", run.predict().alias("prediction"))
-    path = result_path(spark, data_dir, "scored_listings")
+    path = result_path(spark, data_dir, "scored_listings", f"run-{run_id}")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -388,3 +389,30 @@ u AS (SELECT run_id, error, 'Fuel_Type' AS variable, Fuel_Type AS label FROM j U
 SELECT run_id, variable, label, count(*) AS n, avg(abs(error)) AS MAE, avg(error) AS bias
 FROM u WHERE label IS NOT NULL GROUP BY run_id, variable, label
 """
+
+
+def monitor_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's error on realised prices by month, against its registered error.
+
+    ``degraded`` is the signal to retrain: the month's MAE exceeds the run's MAE at
+    registration. Runs that are not registered stay, without that signal.
+    """
+    a, p = nan_to_null(evaluation.ACTUAL), nan_to_null(evaluation.PREDICTED)
+    pairs = (_log(spark, data_dir).dropDuplicates(["pred_id"])
+             .select("run_id", F.trunc("scored_at", "month").alias("month"), (a - p).alias("error"))
+             .filter(F.col("error").isNotNull()))
+    monthly = pairs.groupBy("run_id", "month").agg(
+        F.count(F.lit(1)).cast("long").alias("n"), F.avg(F.abs("error")).alias("MAE"), F.avg("error").alias("bias"))
+    registered = _runs(spark, data_dir).select("run_id", F.col("MAE").alias("registered_MAE"))
+    return monthly.join(registered, "run_id", "left").select(
+        "run_id", "month", "n", "MAE", "bias", "registered_MAE",
+        (F.col("MAE") > F.col("registered_MAE")).alias("degraded"))
+
+
+MONITOR_MODEL_ACCURACY_SQL = f"""
+WITH {LOG_CTE}, t AS (SELECT DISTINCT pred_id, CAST(date_trunc('month', scored_at) AS DATE) AS month FROM price_predictions),
+m AS (SELECT run_id, month, count(*) AS n, avg(abs(a - p)) AS MAE, avg(a - p) AS bias
+      FROM log JOIN t USING (pred_id) WHERE a IS NOT NULL AND p IS NOT NULL GROUP BY run_id, month)
+SELECT m.run_id, month, n, m.MAE, bias, r.MAE AS registered_MAE, m.MAE > r.MAE AS degraded
+FROM m LEFT JOIN model_runs r USING (run_id)
+"""

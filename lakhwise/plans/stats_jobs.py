@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakhwise.config import CATEGORY_DIMENSIONS, TARGET
 from lakhwise.functions import formats
+from lakhwise.operators.quantiles import grouped_quantiles
 from lakhwise.operators import stats
 from lakhwise.plans.common import FEATURE_TABLE_CTE, features, materialized_features
 from lakhwise.session import result_path
@@ -116,7 +117,7 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     category table (overwrite) and returns it as written."""
     summary = stats.category_summary(features(spark, data_dir), CATEGORY_DIMENSIONS, TARGET)
     path = result_path(spark, data_dir, "category_price_analysis")
-    summary.coalesce(1).write.mode("overwrite").parquet(path)
+    summary.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -203,9 +204,9 @@ def price_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     ft = features(spark, data_dir).filter(F.col("Car_Age").isNotNull())
     y = F.col(TARGET)
     share = F.when(F.col("Present_Price") > 0, y / F.col("Present_Price"))
-    q = F.percentile(y, [0.25, 0.5, 0.75])
-    out = ft.groupBy("Car_Age").agg(F.count(F.lit(1)).cast("long").alias("n"), F.avg(y).alias("mean_price"),
-                                    q.alias("q"), F.avg(share).alias("retained_share"))
+    out = (ft.groupBy("Car_Age").agg(F.count(F.lit(1)).cast("long").alias("n"), F.avg(y).alias("mean_price"),
+                                     F.avg(share).alias("retained_share"))
+           .join(grouped_quantiles(ft, ["Car_Age"], TARGET, [0.25, 0.5, 0.75]), "Car_Age", "left"))
     return out.select("Car_Age", "n", "mean_price", F.col("q")[0].alias("q1"),
                       F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "retained_share")
 

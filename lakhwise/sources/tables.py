@@ -7,8 +7,6 @@ into the parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -46,15 +44,14 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema.
-
-    Fails with a clear message when a required input is missing, before any job
-    is planned on it.
-    """
+    """Read one table with its declared schema, from any store that Spark reads."""
     path = table_path(base_dir, name)
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"required input table {name!r} not found at {path}")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(path)
+
+
+def read_as_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one table with the columns and types that its files have."""
+    return spark.read.parquet(table_path(base_dir, name))

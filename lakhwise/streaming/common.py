@@ -10,15 +10,15 @@ from lakhwise.sources.tables import SCHEMAS
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` (``<name>.parquet`` files or folders) in ``data_dir``.
+    """Stream the files of table ``name``: one file, or a folder that files arrive in.
 
-    New files that arrive in the folder are picked up by later triggers.
+    New files are picked up by later triggers. The path is a pattern because a stream does
+    not take the path of a single file.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}[.]parquet")
 
 
 def stream_dirs(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:

@@ -22,6 +22,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakhwise.config import CATEGORY_DIMENSIONS, REFERENCE_YEAR, TARGET
+from lakhwise.functions.stats import nan_to_null
+from lakhwise.operators.evaluation import ACTUAL, PREDICTED
+from lakhwise.operators.models import regression_metrics
 from lakhwise.operators import scoring
 from lakhwise.operators.dedup import value_columns
 from lakhwise.operators.quality import null_cells
@@ -39,13 +42,13 @@ def _published(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def _publisher(path: str):
     def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(path)
     return publish
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
     run = load_run(spark, data_dir, run_id, with_mae=True)
-    ckpt, out = stream_dirs(spark, "score_requests", data_dir)
+    ckpt, out = stream_dirs(spark, f"score_requests-run-{run_id}", data_dir)
     src = stream_table(spark, data_dir, "score_requests")
     scored = scoring.score_table(src, run).drop("negative", "extrapolation")
     q = (scored.writeStream.format("parquet").outputMode("append")
@@ -111,29 +114,41 @@ def stream_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running MAE, RMSE and R2 per run over the prediction log as it streams in.
 
-    Re-delivered entries are dropped by de-duplication on the entry id; NaN
-    prices count as missing. State per run is six running sums, so the published
-    metrics follow from them (R2 = 1 - SSE / SST with SST = sum(a^2) - sum(a)^2 / n).
+    Re-delivered entries are dropped by de-duplication on the entry id; NaN prices count as
+    missing. The figures are those of the batch job, kept up to date by the stream.
     """
-    from lakhwise.operators.evaluation import ACTUAL, PREDICTED
-    from lakhwise.functions.stats import nan_to_null
     src = stream_table(spark, data_dir, "price_predictions").dropDuplicates(["pred_id"])
-    a, p = nan_to_null(ACTUAL), nan_to_null(PREDICTED)
-    both = a.isNotNull() & p.isNotNull()
-    e = F.when(both, a - p)
-    av = F.when(both, a)
-    sums = src.groupBy("run_id").agg(
-        F.count(e).alias("n"), F.sum(F.abs(e)).alias("sae"), F.sum(e * e).alias("sse"),
-        F.sum(av).alias("sa"), F.sum(av * av).alias("saa"))
+    metrics = regression_metrics(src, ACTUAL, PREDICTED, ["run_id"])
     ckpt, out = stream_dirs(spark, "run_metrics", data_dir)
-    q = (sums.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
+    q = (metrics.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
          .foreachBatch(_publisher(out)).trigger(availableNow=True).start())
     run_available(q)
-    pub = _published(spark, out, sums.schema)
-    n = F.col("n")
-    sst = F.col("saa") - F.col("sa") * F.col("sa") / n
-    return pub.select(
-        "run_id", n.cast("long").alias("n"), F.try_divide(F.col("sae"), n).alias("MAE"),
-        F.sqrt(F.try_divide(F.col("sse"), n)).alias("RMSE"),
-        F.when(n > 0, F.lit(1.0) - F.try_divide(F.col("sse"), F.when(sst > 1e-12 * F.col("saa"), sst)))
-        .alias("R2"))
+    return _published(spark, out, metrics.schema)
+
+
+def stream_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running mean asking price per fuel type and listing month, to watch prices move.
+
+    Repeated deliveries count once and a late listing changes its own month, so every key is
+    kept. NaN is missing; listings without a fuel type are left out.
+    """
+    src = stream_table(spark, data_dir, "car_listings")
+    src = src.withColumns({c: nan_to_null(c) for c, kind in src.dtypes if kind == "double"})
+    ckpt, out = stream_dirs(spark, "price_drift", data_dir)
+    means = (src.dropDuplicates(value_columns(src)).filter(F.col("Fuel_Type").isNotNull())
+             .groupBy("Fuel_Type", F.trunc("listed_at", "month").alias("month"))
+             .agg(F.count(F.lit(1)).cast("long").alias("listings"), F.avg(TARGET).alias("average_price")))
+    q = (means.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
+         .foreachBatch(_publisher(out)).trigger(availableNow=True).start())
+    run_available(q)
+    return _published(spark, out, means.schema)
+
+
+PRICE_DRIFT_SQL = """
+WITH d AS (SELECT DISTINCT * EXCLUDE (row_id) REPLACE (
+    CASE WHEN isnan(Selling_Price) THEN NULL ELSE Selling_Price END AS Selling_Price,
+    CASE WHEN isnan(Present_Price) THEN NULL ELSE Present_Price END AS Present_Price) FROM car_listings)
+SELECT Fuel_Type, CAST(date_trunc('month', listed_at) AS DATE) AS month, count(*) AS listings,
+       avg(Selling_Price) AS average_price
+FROM d WHERE Fuel_Type IS NOT NULL GROUP BY ALL
+"""

@@ -10,6 +10,15 @@ import duckdb
 TABLES = ["car_listings", "score_requests", "model_runs", "model_terms", "price_predictions"]
 
 
+def duck_tables(data_dir: str, tables: list[str]) -> duckdb.DuckDBPyConnection:
+    """Views over tables that are folders of parquet files."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet/*.parquet')")
+    return con
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

@@ -62,7 +62,7 @@ def test_one_hot_unseen_label_is_all_zeros(spark):
     prep = Preprocessing.fit(train, spec)
     assert prep.labels == {"c": ["a", "b"]}
     score = spark.createDataFrame([(3, "z")], "row_id long, c string")
-    out = {(r["label"], r["value"]) for r in one_hot_long(score, prep).collect()}
+    out = {(r["label"], r["value"]) for r in one_hot_long(score, train, ["c"]).collect()}
     assert out == {("a", 0), ("b", 0)}
 
 
@@ -227,3 +227,37 @@ def test_duplicate_rows_with_one_dominant_group(spark):
     assert all(r["group_size"] == 499 and r["first_row_id"] == 1 for r in big)
     nulls = [r for r in out if r["s"] is None]
     assert all(r["group_size"] == 2 and r["first_row_id"] == 2000 for r in nulls)
+
+
+def test_constant_column_has_no_spread(spark):
+    """Sums of 0.1 are rounded differently in every partition."""
+    from lakhwise.operators import models, stats
+    df = spark.range(1000).repartition(13).select(F.lit(0.1).alias("a"), F.col("id").cast("double").alias("b"))
+    assert stats.corr_pair(df, "a", "b").first()["corr"] is None
+    assert stats.skewness(df, "a").first()["skewness"] == 0.0
+    assert {(r.col_a, r.col_b): r.corr for r in stats.corr_matrix(df, ["a", "b"]).collect()} == {
+        ("a", "a"): None, ("a", "b"): None, ("b", "a"): None, ("b", "b"): 1.0}
+    assert models.regression_metrics(df, "a", "b").first()["R2"] is None
+    assert stats.kde(df, "a").count() == 0
+
+
+def test_quantiles_equal_the_plain_percentile(spark):
+    from lakhwise.operators.quantiles import grouped_quantiles
+    df = spark.range(1000).select((F.col("id") % 3).alias("k"), F.when(F.col("id") % 7 > 0, F.col("id") * F.col("id") % 50).alias("v"))
+    probs = [0.0, 0.25, 0.5, 0.9]
+    plain = df.groupBy("k").agg(F.percentile("v", probs).alias("q"))
+    assert sorted(grouped_quantiles(df, ["k"], "v", probs).collect()) == sorted(plain.collect())
+
+
+def test_empty_feed_has_a_row_per_column(spark):
+    from lakhwise.operators import features, profile, stats
+    df = spark.createDataFrame([], "a double, b long")
+    for job, n in ((profile.describe_numeric, "count"), (stats.center_and_spread, "n"), (features.numeric_fills, "n")):
+        assert sorted((r["name"], r[n]) for r in job(df, ["a", "b"]).collect()) == [("a", 0), ("b", 0)]
+
+
+def test_cleaning_report_without_any_price(spark, small_dir, tmp_path):
+    from lakhwise.plans import listing_jobs
+    raw = spark.read.parquet(f"{small_dir}/car_listings.parquet")
+    raw.withColumn("Selling_Price", F.lit(None).cast("double")).write.parquet(f"{tmp_path}/car_listings.parquet")
+    assert listing_jobs.clean_listings_report(spark, str(tmp_path)).first()["target_preserved"] is False

@@ -1,5 +1,6 @@
 """Streams fed in two arrivals, restarted, and compared with the batch jobs."""
 
+import os
 import shutil
 import tempfile
 
@@ -11,7 +12,9 @@ from lakhwise.operators import scoring, stats
 from lakhwise.operators.dedup import dedup_keep_first
 from lakhwise.operators.linear_run import LinearRun
 from lakhwise.sources.tables import SCHEMAS
+from lakhwise.plans import request_jobs, run_jobs
 from lakhwise.streaming import jobs
+from tests.oracle import assert_same, duck_tables
 
 
 def _rows(df):
@@ -20,7 +23,7 @@ def _rows(df):
 
 @pytest.fixture()
 def feed(small_dir):
-    """A folder whose tables arrive in two files each; the second is added later."""
+    """A folder whose tables are folders that two files each arrive in; the second is added later."""
     d = tempfile.mkdtemp(prefix="lakhwise-feed-")
     for t in ["model_runs", "model_terms"]:
         shutil.copy(f"{small_dir}/{t}.parquet", f"{d}/{t}.parquet")
@@ -28,17 +31,18 @@ def feed(small_dir):
     for t in ["car_listings", "score_requests"]:
         tab = pq.read_table(f"{small_dir}/{t}.parquet")
         k = tab.num_rows // 2
-        pq.write_table(tab.slice(0, k), f"{d}/{t}_1.parquet")
+        os.mkdir(f"{d}/{t}.parquet")
+        pq.write_table(tab.slice(0, k), f"{d}/{t}.parquet/part-1.parquet")
         halves[t] = tab.slice(k)
 
     def arrive():
         for t, rest in halves.items():
-            pq.write_table(rest, f"{d}/{t}_2.parquet")
+            pq.write_table(rest, f"{d}/{t}.parquet/part-2.parquet")
     return d, arrive
 
 
 def _batch(spark, d, t, parts):
-    return spark.read.schema(SCHEMAS[t]).parquet(*[f"{d}/{t}_{i}.parquet" for i in parts])
+    return spark.read.schema(SCHEMAS[t]).parquet(*[f"{d}/{t}.parquet/part-{i}.parquet" for i in parts])
 
 
 def test_category_summary_stream_equals_batch_after_each_arrival(spark, feed):
@@ -83,7 +87,6 @@ def test_score_stream_adds_no_row_twice(spark, feed):
 
 def test_stream_resumes_in_a_new_application(spark, feed, tmp_path):
     """First arrival processed by another process; this one resumes from its checkpoint."""
-    import os
     import subprocess
     import sys
     from lakhwise.session import OUTPUT_DIR_KEY
@@ -113,3 +116,18 @@ def test_streams_over_an_empty_feed(spark, small_dir):
     assert len(q) == 1 and q[0]["rows"] == 0 and q[0]["repeats"] == 0 and q[0]["unusual_found"] is False
     assert jobs.stream_category_summary(spark, d).count() == 0
     assert jobs.stream_run_metrics(spark, d).count() == 0
+
+
+def test_price_drift_resumes_between_arrivals(spark, feed):
+    d, arrive = feed
+    jobs.stream_price_drift(spark, d)
+    arrive()
+    got = jobs.stream_price_drift(spark, d)
+    assert_same(got, duck_tables(d, ["car_listings"]), jobs.PRICE_DRIFT_SQL)
+
+
+def test_scores_of_two_runs_stay_apart(spark, small_dir):
+    for job in (request_jobs.score_request_table, run_jobs.batch_predict_listings, jobs.stream_score_requests):
+        first = job(spark, small_dir, run_id=1)
+        before = _rows(first)
+        assert _rows(job(spark, small_dir, run_id=4)) != before and _rows(first) == before
