@@ -1,8 +1,8 @@
 """Find licence notices by how well known wordings compress the text around them.
 
 zstandard can take a text as a dictionary. A passage that repeats a licence's wording then
-shrinks far more with that licence as dictionary than without. The licences that save the
-most are compared with the passage word by word.
+shrinks far more with that licence as dictionary than without. The licences that save
+bytes are compared with the passage word by word, the largest savings first.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 #: Parts of words that every licence text below contains; passages around them are compared.
 MARKS = ("licen", "permission", "copyright", "warrant")
-#: Licences with the largest savings whose wording is compared.
-COMPARED = 3
 #: Share of a template's words that may differ.
 DIFFERENT_PCT = 10
 
@@ -104,8 +102,12 @@ class Scanner:
             block = " ".join(near).encode()
             size = len(self.plain.compress(block))
             saved = [size - len(c.compress(block)) for c in self.primed]
-            ranked = sorted(range(len(saved)), key=lambda k: (-saved[k], k))[:COMPARED]
-            hits = [(len(h[2]), -saved[k], k, h) for k in ranked if saved[k] > 0 and (h := self._compare(k, near, mark - low))]
+            hits = []
+            for k in sorted((k for k, n in enumerate(saved) if n > 0), key=lambda k: (-saved[k], k)):
+                if hit := self._compare(k, near, mark - low):
+                    hits.append((len(hit[2]), -saved[k], k, hit))
+                    if not hit[2]:
+                        break  # the very wording
             if hits:
                 _, _, k, (begin, end, differences) = min(hits)
                 found.append(Notice(self.templates[k].license_id, low + begin, low + end, saved[k], differences))

@@ -104,9 +104,10 @@ def test_license_notices(documents):
     docs = [(1, text + "Licensed under the Apache License, Version 2.0.\n" + text * 60 + "Released under the MIT license"),
             (2, "This work is licensed under the GNU General Public License, version 2."), (3, None), (4, ""),
             (5, "He lost his driving licence; a licensed plumber came."), (6, text + licenses.TEMPLATES[1].text.replace("merge", "mix") + " " + text),
-            (7, "Licensed under the Apache License, Version 1.1.")]
+            (7, "Licensed under the Apache License, Version 1.1."),
+            (8, "This general work is there. " * 9 + "Released under the MIT License.")]
     rows = licenses.scan_licenses(documents(docs)).collect()
-    assert sorted((r.doc_id, r.license_id) for r in rows) == [(1, "Apache-2.0"), (1, "MIT"), (2, "GPL-2.0"), (6, "MIT")]
+    assert sorted((r.doc_id, r.license_id) for r in rows) == [(1, "Apache-2.0"), (1, "MIT"), (2, "GPL-2.0"), (6, "MIT"), (8, "MIT")]
     assert [r.differences for r in rows if r.doc_id == 6] == [["merge -> mix"]]
 
 
