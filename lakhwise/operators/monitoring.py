@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
-from lakhwise.functions.stats import nan_to_null
+from lakhwise.functions.stats import nan_to_null, without_nan
 from lakhwise.operators.evaluation import pairs
 from lakhwise.operators.joins import salted_join
 from lakhwise.operators.profile import long_values
@@ -18,11 +18,6 @@ from lakhwise.session import written
 COMPARED = ["Car_Age", *CATEGORICAL_INPUTS]
 
 
-def without_nan(df: DataFrame) -> DataFrame:
-    """``df`` with NaN as null in every double column."""
-    return df.withColumns({c: nan_to_null(c) for c, kind in df.dtypes if kind == "double"})
-
-
 def price_band_coverage(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run and tenth of its estimates, from cheap to dear: how many realised prices lie
     within the run's registered error, and the error that 90 % of them do not exceed."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakhwise.operators.dedup import feature_table
-from lakhwise.session import checkpoint_dir
+from lakhwise.session import written
 from lakhwise.sources.tables import read_table
 
 
@@ -18,15 +18,15 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(listings(spark, data_dir))
 
 
-def materialized_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table computed once and checkpointed to the shared folder.
+def materialized_features(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The feature table, or some ``columns`` of it, computed once and written to the shared folder.
 
     For jobs that read it several times (model fits, multi-chart jobs): one
     de-duplication shuffle instead of one per use, and a short lineage that
     survives the loss of an executor.
     """
-    checkpoint_dir(spark)
-    return features(spark, data_dir).checkpoint(eager=True)
+    ft = features(spark, data_dir)
+    return written(ft.select(*columns) if columns else ft, "features")
 
 
 # The feature table in SQL: copies collapse to their smallest row_id, plus the age.

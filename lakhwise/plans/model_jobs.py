@@ -20,11 +20,13 @@ from lakhwise.plans.common import (FEATURE_TABLE_CTE, TRAIN_FILTER, features, li
 from lakhwise.session import result_path
 
 SPEC = FeatureSpec()
+MODEL_COLUMNS = [SPEC.id_col, *SPEC.inputs, SPEC.target]
 
 
 def _train(spark, data_dir, reuse: bool = True):
-    """Feature table and its training rows; checkpointed when the job reads it more than once."""
-    ft = materialized_features(spark, data_dir) if reuse else features(spark, data_dir)
+    """Ids, inputs and target of all rows and of the training rows; written down when the job
+    reads them more than once."""
+    ft = materialized_features(spark, data_dir, MODEL_COLUMNS) if reuse else features(spark, data_dir)
     return ft, feat.training_rows(ft)
 
 
@@ -100,8 +102,9 @@ SELECT row_id, Present_Price, Driven_kms, Owner, Car_Age, Fuel_Type, Selling_typ
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, prep = _prep(spark, data_dir)
-    names = prep.feature_names()
+    _, train = _train(spark, data_dir, reuse=False)
+    labels = Preprocessing.fit(train, FeatureSpec(numeric=[])).feature_names()
+    names = [f"num__{c}" for c in SPEC.numeric] + labels
     rows = [(i + 1, n, n.split("__", 1)[1]) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, "position int, raw_name string, name string")
 
@@ -161,17 +164,16 @@ def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a fitted model with its preprocessing, reload it and compare scores."""
+    """Save a fitted model with its preprocessing, reload it, and score the same rows with both."""
     ft, train, prep = _prep(spark, data_dir)
     fitted = models.fit_linear(train, SPEC, prep)
     path = result_path(spark, data_dir, "models", "save_reload_linear")
     fitted.model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     test = ft.filter(is_test("row_id"))
-    before = fitted.transform(test).select("row_id", F.col("prediction").alias("before"))
-    after = reloaded.transform(test).select("row_id", F.col("prediction").alias("after"))
-    return before.join(after, "row_id").withColumn(
-        "same", F.col("before").eqNullSafe(F.col("after")))
+    before = fitted.transform(test).select(*test.columns, F.col("prediction").alias("before"))
+    return (reloaded.transform(before).withColumnRenamed("prediction", "after")
+            .select("row_id", "before", "after", F.col("before").eqNullSafe(F.col("after")).alias("same")))
 
 
 def compare_models(ft: DataFrame, fitters: dict) -> tuple[DataFrame, dict]:
@@ -205,7 +207,7 @@ DEFAULT_FITTERS = {
 def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the three models on the 80/20 split, rank them on the hold-out and
     save the best one with its preprocessing."""
-    ft = materialized_features(spark, data_dir)
+    ft = materialized_features(spark, data_dir, MODEL_COLUMNS)
     metrics, fitted = compare_models(ft, DEFAULT_FITTERS)
     path = result_path(spark, data_dir, "model_comparison")
     metrics.write.mode("overwrite").parquet(path)

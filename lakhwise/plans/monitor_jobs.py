@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS
+from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, ROW_ID
 from lakhwise.operators import monitoring
 from lakhwise.operators.features import training_rows
-from lakhwise.plans.common import FEATURE_TABLE_CTE, TRAIN_FILTER, features
+from lakhwise.plans.common import FEATURE_TABLE_CTE, TRAIN_FILTER, features, materialized_features
 from lakhwise.plans.run_jobs import LOG_CTE
 from lakhwise.sources.tables import read_table
 
@@ -51,7 +51,8 @@ GROUP BY request_id
 
 def monitor_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's requests have moved from the training listings, input by input."""
-    return monitoring.input_drift(read_table(spark, data_dir, "score_requests"), training_rows(features(spark, data_dir)))
+    ft = materialized_features(spark, data_dir, [ROW_ID, *NUMERIC_INPUTS, *CATEGORICAL_INPUTS])
+    return monitoring.input_drift(read_table(spark, data_dir, "score_requests"), training_rows(ft))
 
 
 def _long_sql(source: str, cols: list[str], kind: str, keep: str = "") -> str:
