@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
 from lakhwise.functions.split import is_test
+from lakhwise.functions.stats import without_nan
 from lakhwise.operators import features as feat
-from lakhwise.operators import models
+from lakhwise.operators import models, retraining
 from lakhwise.operators.dedup import dedup_keep_first
 from lakhwise.operators.features import FeatureSpec, Preprocessing
 from lakhwise.operators.selection import model_rank
 from lakhwise.plans.common import (FEATURE_TABLE_CTE, TRAIN_FILTER, features, listings,
                                    materialized_features)
-from lakhwise.session import result_path
+from lakhwise.session import result_path, written
 
 SPEC = FeatureSpec()
 MODEL_COLUMNS = [SPEC.id_col, *SPEC.inputs, SPEC.target]
@@ -215,3 +216,15 @@ def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     best = result.filter("is_best").select("Model").collect()[0]["Model"]
     fitted[best].model.write().overwrite().save(result_path(spark, data_dir, "models", "best"))
     return result
+
+
+def retrain_price_model_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's listings priced by a model of all earlier ones; saves every month's model
+    with its preprocessing."""
+    priced = without_nan(features(spark, data_dir)).filter(F.col(TARGET).isNotNull())
+    months = written(priced.select(F.trunc("listed_at", "month").alias("month"), *SPEC.inputs, TARGET), "monthly-listings")
+    fitted = retraining.fit_months(months)
+    for m in fitted:
+        m.run.pipeline_model(m.medians, m.modes).write().overwrite().save(
+            result_path(spark, data_dir, "models", "monthly", f"{m.month:%Y-%m}"))
+    return retraining.score_months(months, fitted)

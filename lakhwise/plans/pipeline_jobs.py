@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakhwise.config import CATEGORY_DIMENSIONS, TARGET
-from lakhwise.operators import evaluation, explain, scoring, selection, stats
+from lakhwise.operators import evaluation, explain, reports, scoring, selection, stats
 from lakhwise.operators.dedup import feature_table
+from lakhwise.operators.profile import lookup
 from lakhwise.plans.model_jobs import DEFAULT_FITTERS, compare_models
 from lakhwise.plans.common import listings, materialized_features
-from lakhwise.session import result_path
+from lakhwise.session import result_path, written
 from lakhwise.sources.tables import read_table
 
 FACT_SCHEMA = "section string, metric string, subject string, value double"
 
 
-def _facts(df: DataFrame, section: str, metric: str, subject, value) -> DataFrame:
-    subj = F.lit(subject) if isinstance(subject, str) else subject
-    return df.select(F.lit(section).alias("section"), F.lit(metric).alias("metric"),
-                     subj.cast("string").alias("subject"), value.cast("double").alias("value"))
+def _facts(df: DataFrame, section: str | Column, metric: str | Column, subject: str | Column, value: Column) -> DataFrame:
+    names = {"section": section, "metric": metric, "subject": subject}
+    return df.select(*[(F.lit(v) if isinstance(v, str) else v).cast("string").alias(k) for k, v in names.items()],
+                     value.cast("double").alias("value"))
 
 
 def end_to_end_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,37 +73,46 @@ def end_to_end_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers behind the written reports as (section, metric, subject, value):
-    the best registered run that has logged predictions (R2, then RMSE, then
-    model order) and its metrics, top features, largest logged errors and split
-    sizes; correlations with the price; category means; price skewness."""
+    """The numbers behind the written reports as (section, metric, subject, value).
+
+    The best registered run that has logged predictions (R2, then RMSE, then model order):
+    its metrics beside those of its experiment's other models, split sizes, strongest inputs
+    with their direction, and logged errors. Then the market report's figures, the listings
+    per label, those of the two scarce labels that the reports warn of, and the price's skewness.
+    """
     runs = read_table(spark, data_dir, "model_runs")
-    terms = read_table(spark, data_dir, "model_terms")
     log = read_table(spark, data_dir, "price_predictions")
     ft = materialized_features(spark, data_dir)
-    logged = log.select("run_id").distinct()
-    best_ids = (runs.join(logged, "run_id", "left_semi").orderBy(*selection.run_order())
-                .limit(1).select("run_id"))
-    best_full = runs.join(best_ids, "run_id")
-    model = best_full.unpivot(["Model"], ["MAE", "RMSE", "R2"], "metric", "v").select(
-        F.lit("best_model").alias("section"), "metric", F.col("Model").alias("subject"),
-        F.col("v").cast("double").alias("value"))
-    split = best_full.unpivot(["Model"], ["train_rows", "test_rows"], "metric", "v").select(
-        F.lit("split").alias("section"), "metric", F.col("Model").alias("subject"),
-        F.col("v").cast("double").alias("value"))
-    top = explain.top_features(terms.join(best_ids, "run_id"), ft, 5).select(
-        F.lit("top_features").alias("section"), F.concat(F.lit("rank_"), F.col("rank")).alias("metric"),
-        F.col("Feature").alias("subject"), F.col("importance").alias("value"))
-    corr = stats.corr_with_target(ft, ["Present_Price", "Car_Age", "Driven_kms", "Owner"], TARGET).select(
-        F.lit("correlation").alias("section"), F.lit("corr").alias("metric"),
-        F.col("feature").alias("subject"), F.col("corr").alias("value"))
-    cats = stats.category_summary(ft, CATEGORY_DIMENSIONS, TARGET).select(
-        F.lit("category_mean").alias("section"), F.col("Variable").alias("metric"),
-        F.col("Category").alias("subject"), F.col("Average_Selling_Price").alias("value"))
-    errs = evaluation.top_errors(log.join(best_ids, "run_id"), 5).select(
-        F.lit("largest_errors").alias("section"), F.concat(F.lit("rank_"), F.col("rank")).alias("metric"),
-        F.col("pred_id").cast("string").alias("subject"), F.col("abs_error").alias("value"))
-    skew = stats.skewness(ft, TARGET).select(
-        F.lit("target").alias("section"), F.lit("skewness").alias("metric"),
-        F.lit(TARGET).alias("subject"), F.col("skewness").alias("value"))
-    return reduce(DataFrame.unionByName, [model, split, top, corr, cats, errs, skew])
+    best = (runs.join(log.select("run_id").distinct(), "run_id", "left_semi")
+            .orderBy(*selection.run_order()).limit(1))
+    best_id = best.select("run_id")
+    rivals = runs.join(best.select("experiment_id"), "experiment_id")
+    terms = read_table(spark, data_dir, "model_terms").join(best_id, "run_id")
+    best_log = log.join(best_id, "run_id")
+    top = explain.top_features(terms, ft, 5)
+    market = written(reports.market_report(ft), "market-report")
+    labels = market.filter(F.col("section").isin(CATEGORY_DIMENSIONS))
+
+    def metrics(of: DataFrame, section: str, names: list[str]) -> DataFrame:
+        long = of.unpivot(["Model"], names, "metric", "v")
+        return _facts(long, section, F.col("metric"), F.col("Model"), F.col("v"))
+
+    def scarce(variable: str, label: str) -> DataFrame:
+        return _facts(lookup(labels, {"section": variable, "subject": label}, "n"), "scarce_label", variable, label, F.col("n"))
+
+    place = F.concat(F.lit("rank_"), F.col("rank"))
+    return reduce(DataFrame.unionByName, [
+        metrics(best, "best_model", ["MAE", "RMSE", "R2"]),
+        metrics(rivals, "experiment_models", ["MAE", "RMSE", "R2"]),
+        metrics(best, "split", ["train_rows", "test_rows"]),
+        _facts(top, "top_features", place, F.col("Feature"), F.col("importance")),
+        _facts(explain.coefficient_table(terms).join(top.select("Feature"), "Feature"),
+               "top_feature_direction", F.col("Direction"), F.col("Feature"), F.col("Coefficient")),
+        _facts(evaluation.top_errors(best_log, 5), "largest_errors", place, F.col("pred_id"), F.col("abs_error")),
+        _facts(evaluation.residual_summary(best_log), "logged_error", "mean_abs_error", "", F.col("mean_abs_error")),
+        _facts(market.filter(~F.col("section").isin(CATEGORY_DIMENSIONS)), F.col("section"), F.col("subject"),
+               F.coalesce("car_name", F.lit("")), F.col("value")),
+        _facts(labels, "category_mean", F.col("section"), F.col("subject"), F.col("value")),
+        _facts(labels, "category_count", F.col("section"), F.col("subject"), F.col("n")),
+        scarce("Transmission", "Automatic"), scarce("Fuel_Type", "CNG"),
+        _facts(stats.skewness(ft, TARGET), "target", "skewness", TARGET, F.col("skewness"))])
