@@ -7,7 +7,7 @@ stage draws the documents to the target mix and adds the ``epoch`` they are used
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakhwise.llm.decontamination import benchmark_overlap
@@ -18,34 +18,59 @@ from lakhwise.llm.repetition import repetition_rules
 from lakhwise.llm.shared import written
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The columns that the operators read, and every column but the text in one named ``row``,
+    so that the names an operator adds never replace a document's own."""
+    return docs.select("doc_id", "text", "lang", "source", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _unpacked(columns: list[str]) -> list[Column]:
+    return [F.col(c) if c == "text" else F.col("row")[c].alias(c) for c in columns]
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key`` of id and text, which tells documents apart that share an id or have none."""
+    return docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("version")))
+
+
 def drop_repetitive(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are very short or repeat themselves."""
-    return repetition_rules(docs, keep_columns=True).filter("kept").select(*docs.columns)
+    """Drop texts that are very short or repeat themselves; null and empty texts go too."""
+    judged = repetition_rules(_packed(docs), keep_columns=True)
+    return judged.filter("kept").select(*_unpacked(docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents of which nothing is left."""
-    left = dedup_lines(docs).filter((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = dedup_lines(_packed(docs)).filter((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    n_chars = F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast("long")
+    return left.withColumn("row", F.col("row").withField("n_chars", n_chars)).select(*_unpacked(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (80 % of five-word
-    shingles). Rows that share this id stay together."""
-    copies = jaccard_components(docs).filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near copies (80 % of five-word shingles): the one with
+    the smallest id, a missing id first. Of rows that repeat its id and text one stays, too.
+    Texts without words are nobody's copy and all stay."""
+    keyed = _keyed(_packed(docs))
+    groups = jaccard_components(keyed, id_col="key").filter("n_shingles > 0")
+    copies = groups.filter("component_id != doc_id").select(F.col("doc_id").alias("key")).distinct()
+    repeated = groups.groupBy(F.col("doc_id").alias("key")).count().filter("count > 1").select("key")
+    firsts = keyed.join(copies, "key", "left_anti")
+    once = firsts.join(repeated, "key", "left_anti")
+    return once.unionByName(firsts.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select(*_unpacked(docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     items = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    held = benchmark_overlap(docs, items).filter("contaminated").select("doc_id").distinct()
-    return docs.join(held, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(_packed(docs))
+    held = benchmark_overlap(keyed, items, id_col="key").filter("contaminated").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(held, "key", "left_anti").select(*_unpacked(docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw documents to the target weights of domains, languages and sources."""
-    return mix_documents(docs).select(*docs.columns, "epoch")
+    """Draw documents to the target weights of domains, languages and sources. A column
+    ``epoch`` that the documents bring along is replaced."""
+    return mix_documents(_packed(docs)).select(*_unpacked([c for c in docs.columns if c != "epoch"]), "epoch")
 
 
 STAGES = [

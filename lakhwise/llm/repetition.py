@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lakhwise.llm import ragged as R
 
@@ -27,8 +28,7 @@ MAX_COVERED_CHARS_PCT = 35
 #: Longest word sequence that may occur twice.
 MAX_LONGEST_REPEAT = 200
 
-SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-          "n_repeat_chars long, longest_repeat long")
+FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_repeat_chars", "longest_repeat")
 
 
 def longest_repeats(words: np.ndarray, row: np.ndarray, least: int = REPEAT_WORDS) -> np.ndarray:
@@ -135,8 +135,7 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     A null or empty text has no words and fails; repeated rows are judged alike; an
     existing column with one of these names is replaced.
     """
-    names = [c.split()[0] for c in SCHEMA.split(", ")]
-    kept = [c for c in docs.columns if c not in [*names, "base_failed", "kept"]] if keep_columns else [id_col]
+    kept = [c for c in docs.columns if c not in [*FIGURES, "base_failed", "kept"]] if keep_columns else [id_col]
     source = docs.select(*dict.fromkeys([*kept, text_col]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +145,11 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 part = batch.slice(slab.first, len(slab))
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(part.schema.get_field_index(c)) for c in kept),
-                     *(pa.array(x, pa.int64()) for x in _profile(slab, repeat_words))], [*kept, *names])
+                     *(pa.array(x, pa.int64()) for x in _profile(slab, repeat_words))], [*kept, *FIGURES])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.select(*kept).schema)
+    schema = StructType([*source.select(*kept).schema, *(StructField(n, LongType()) for n in FIGURES)])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
     fits = ((100 * F.col("n_repeat_chars") <= MAX_COVERED_CHARS_PCT * F.col("word_chars"))
             & (F.col("longest_repeat") <= MAX_LONGEST_REPEAT))
-    return (source.mapInArrow(scan, f"{fields}, {SCHEMA}")
+    return (source.mapInArrow(scan, schema)
             .withColumn("base_failed", failed).withColumn("kept", ~failed & fits))
