@@ -52,11 +52,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Texts without words are nobody's copy and all stay."""
     keyed = _keyed(_packed(docs))
     groups = jaccard_components(keyed, id_col="key").filter("n_shingles > 0")
-    copies = groups.filter("component_id != doc_id").select(F.col("doc_id").alias("key")).distinct()
-    repeated = groups.groupBy(F.col("doc_id").alias("key")).count().filter("count > 1").select("key")
-    firsts = keyed.join(copies, "key", "left_anti")
-    once = firsts.join(repeated, "key", "left_anti")
-    return once.unionByName(firsts.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select(*_unpacked(docs.columns))
+    # Only keys with a copy or a repeated row, written so that the search runs once.
+    found = written(groups.groupBy(F.col("doc_id").alias("key"))
+                    .agg(F.max(F.col("component_id") != F.col("doc_id")).alias("copy"), F.count(F.lit(1)).alias("rows"))
+                    .filter("copy or rows > 1").select("key", "copy"), "copies")
+    once = keyed.join(found, "key", "left_anti")
+    repeated = keyed.join(found.filter("not copy"), "key", "left_semi").dropDuplicates(["key"])
+    return once.unionByName(repeated).select(*_unpacked(docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
