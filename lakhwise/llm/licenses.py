@@ -2,7 +2,9 @@
 
 zstandard can take a text as a dictionary. A passage that repeats a licence's wording then
 shrinks far more with that licence as dictionary than without. The licences that save
-bytes are compared with the passage word by word, the largest savings first.
+bytes are compared with the passage word by word, the largest savings first. Short notices,
+such as "licensed under CC BY-NC 4.0", have too many forms for one text each: they are known
+by a usual opening and one of the licence's names right after it.
 """
 
 from __future__ import annotations
@@ -18,10 +20,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Parts of words that every licence text below contains; passages around them are compared.
-MARKS = ("licen", "permission", "copyright", "warrant")
+#: Parts of words of which every notice below contains one; passages around them are compared.
+MARKS = ("licen", "permission", "copyright", "warrant", "released", "distributed", "published", "available")
 #: Share of a template's words that may differ.
 DIFFERENT_PCT = 10
+#: More words than any short notice has.
+SHORT_WORDS = 24
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -56,6 +60,46 @@ TEMPLATES = (
 )
 
 
+#: Names of licences in short notices.
+NAMES = {
+    "MIT": ("MIT", "MIT License", "MIT Licence"),
+    "Apache-2.0": ("Apache 2.0", "Apache 2.0 License", "Apache License 2.0", "Apache License, Version 2.0", "Apache License v2.0",
+                   "Apache Software License 2.0", "Apache Software License, Version 2.0"),
+    "MPL-2.0": ("MPL 2.0", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0",
+                "Mozilla Public License v2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause", "BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause", "BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
+    "ISC": ("ISC", "ISC License"),
+    "EPL-2.0": ("EPL 2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, Version 2.0"),
+    "Unlicense": ("Unlicense",),
+    "CC0-1.0": ("CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero", "Creative Commons CC0 1.0 Universal"),
+}
+GNU = (("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"),
+       ("AGPL", "Affero General", "3"))
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+CREATIVE_COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+OPENING = (r"(?:(?:licen[sc]ed?|released|distributed|published|available) under(?: the terms(?: and conditions)? of)?"
+           r"|licen[sc]e(?: identifier)?)(?: the| an?)?")
+
+
+def short_names() -> dict[str, str]:
+    """The licence of every name, in lower-case words."""
+    names = [(name, license_id) for license_id, own in NAMES.items() for name in own]
+    for short, kind, version in GNU:
+        license_id = f"{short}-{version if '.' in version else version + '.0'}"
+        names += [(f"{name}{form}{number}", license_id) for number in (version, license_id.split("-")[1])
+                  for name in (short, f"GNU {short}", f"{kind} Public License", f"GNU {kind} Public License")
+                  for form in (" ", " v", " v. ", " version ")]
+        names += [(f"{gnu}{short}v{version}", license_id) for gnu in ("", "GNU ")]
+    for short, long in CREATIVE_COMMONS.items():
+        names += [(f"{name} {version}{end}", f"CC-{short}-{version}") for version, scope in CREATIVE_COMMONS_VERSIONS.items()
+                  for name in (f"CC {short}", f"Creative Commons {short}", f"Creative Commons {long}")
+                  for end in ("", " License", f" {scope}", f" {scope} License")]
+    return {" ".join(_WORD.findall(name.lower())): license_id for name, license_id in names}
+
+
 @dataclass
 class Notice:
     license_id: str
@@ -71,10 +115,18 @@ class Scanner:
     def __init__(self, templates: tuple[Template, ...] = TEMPLATES):
         self.templates = templates
         self.words = [_WORD.findall(t.text.lower()) for t in templates]
+        self.keys = [set(t.key.split()) for t in templates]
         self.longest = max(map(len, self.words), default=0)
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.primed = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            " ".join(w).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for w in self.words]
+        self.primed = [self._primed(w) for w in self.words]
+        self.names = short_names()
+        longest_first = sorted(self.names, key=len, reverse=True)
+        self.short = re.compile(rf"{OPENING} ({'|'.join(longest_first)})(?= |$)")
+
+    @staticmethod
+    def _primed(words: list[str]) -> zstandard.ZstdCompressor:
+        return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+            " ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
     def _compare(self, template: int, words: list[str], mark: int) -> tuple[int, int, list[str]] | None:
         """The passage of ``words`` around ``mark`` that has the template's wording."""
@@ -86,7 +138,7 @@ class Scanner:
         changes = [op for op in difflib.SequenceMatcher(None, own, passage, autojunk=False).get_opcodes() if op[0] != "equal"]
         different = sum(max(b - a, d - c) for _, a, b, c, d in changes)
         inside = begin <= mark < begin + len(passage)
-        if not inside or 100 * different > DIFFERENT_PCT * len(own) or not set(self.templates[template].key.split()) <= set(passage):
+        if not inside or 100 * different > DIFFERENT_PCT * len(own) or not self.keys[template] <= set(passage):
             return None
         return begin, begin + len(passage), [f"{' '.join(own[a:b])} -> {' '.join(passage[c:d])}" for _, a, b, c, d in changes]
 
@@ -99,19 +151,28 @@ class Scanner:
                 continue
             low = max(done, mark - self.longest)
             near = words[low:mark + self.longest]
+            present = set(near)
+            possible = [k for k, key in enumerate(self.keys) if key <= present]
+            short = self.short.match(" ".join(words[mark:mark + SHORT_WORDS]))
+            if not possible and not short:
+                continue
             block = " ".join(near).encode()
             size = len(self.plain.compress(block))
-            saved = [size - len(c.compress(block)) for c in self.primed]
+            saved = {k: size - len(self.primed[k].compress(block)) for k in possible}
             hits = []
-            for k in sorted((k for k, n in enumerate(saved) if n > 0), key=lambda k: (-saved[k], k)):
+            for k in sorted((k for k, n in saved.items() if n > 0), key=lambda k: (-saved[k], k)):
                 if hit := self._compare(k, near, mark - low):
-                    hits.append((len(hit[2]), -saved[k], k, hit))
+                    hits.append((len(hit[2]), -saved[k], self.templates[k].license_id, low + hit[0], low + hit[1], hit[2]))
                     if not hit[2]:
                         break  # the very wording
+            if short and not (hits and not hits[-1][-1]):
+                own = short[0].split()
+                less = size - len(self._primed(own).compress(block))
+                hits.append((0, -less, self.names[short[1]], mark, mark + len(own), []))
             if hits:
-                _, _, k, (begin, end, differences) = min(hits)
-                found.append(Notice(self.templates[k].license_id, low + begin, low + end, saved[k], differences))
-                done = low + end
+                _, less, license_id, begin, end, differences = min(hits)
+                found.append(Notice(license_id, begin, end, -less, differences))
+                done = end
         return found
 
 

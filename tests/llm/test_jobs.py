@@ -111,6 +111,18 @@ def test_license_notices(documents):
     assert [r.differences for r in rows if r.doc_id == 6] == [["merge -> mix"]]
 
 
+def test_short_license_notices_in_usual_forms(documents):
+    notices = {"Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under the MIT License": "MIT", "released under CC BY-SA 3.0": "CC-BY-SA-3.0",
+               "It is distributed under the terms of the GNU GPL v3.": "GPL-3.0", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+               "Available under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+               "License: BSD-3-Clause": "BSD-3-Clause", "Released under the Apache License, Version 2.0": "Apache-2.0",
+               "Published under new rules, available with the MIT.": None, "Licensed under CC BY-NC 9.0.": None}
+    text = "some other words here. "
+    docs = [(i, text * (i * 5) + notice + "\n" + text * 9) for i, notice in enumerate(notices)]
+    got = {r.doc_id: r.license_id for r in licenses.scan_licenses(documents(docs)).collect()}
+    assert got == {i: name for i, name in enumerate(notices.values()) if name}
+
+
 def test_shortages_go_to_siblings_first():
     supply = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000, ("b", "y"): 1000}
     weights = [{"a": .5, "b": .5}, {"x": .5, "y": .5}]
