@@ -3,7 +3,8 @@
 Texts that loop (templates, menus, failed generations) repeat long word sequences. A
 suffix array puts equal continuations next to each other; the longest common prefix of
 neighbours gives, for every word, the longest sequence starting there that occurs again
-in the same text. The union of those spans and the longest of them decide.
+in the same text. The union of those spans and the longest of them decide. Loops over one
+or a few words only repeat short sequences, so the union counts these, too.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lakhwise.llm import ragged as R
 
 SYMBOLS = b"#*$%&|<>"
-#: Shortest repeated word sequence that counts.
+#: Shortest repeated word sequence that counts for ``n_repeat_words``.
 REPEAT_WORDS = 8
+#: Shortest one that counts for ``n_repeat_chars``.
+LOOP_WORDS = 4
 MIN_WORDS = 20
 MAX_REPEATED_PCT = 30
 #: Largest share of a text's characters that repeated sequences may cover, in percent.
@@ -96,12 +99,18 @@ def _tied(new: np.ndarray) -> np.ndarray:
     return ~(new & last)
 
 
+def _covered(longest: np.ndarray) -> np.ndarray:
+    """Which words lie in a sequence, given the length of the one that starts at each word."""
+    index = np.arange(len(longest))
+    return np.maximum.accumulate(index + longest) > index
+
+
 def _profile(slab: R.Slab, repeat_words: int) -> list[np.ndarray]:
     words = R.runs(slab, R.NOT_SPACE)
     hashes = R.run_hashes(slab, words, fold_case=False)
-    longest = longest_repeats(hashes, words.row, repeat_words)
-    index = np.arange(len(words))
-    covered = np.maximum.accumulate(index + longest) > index if len(words) else index > 0
+    looped = longest_repeats(hashes, words.row, min(LOOP_WORDS, repeat_words))
+    longest = np.where(looped >= repeat_words, looped, 0)
+    covered, in_loops = _covered(longest), _covered(np.where(looped >= LOOP_WORDS, looped, 0))
 
     char = np.concatenate([[0], np.cumsum((slab.data & 0xC0) != 0x80)])
     chars = char[words.end] - char[words.start]
@@ -119,7 +128,7 @@ def _profile(slab: R.Slab, repeat_words: int) -> list[np.ndarray]:
     most = np.zeros(len(slab), np.int64)
     np.maximum.at(most, words.owner[longest > 0], longest[longest > 0])
     return [words.counts, R.per_row(chars, words.row), symbols[slab.end] - symbols[slab.begin], repeats,
-            R.per_row(covered, words.row), R.per_row(chars * covered, words.row), most]
+            R.per_row(covered, words.row), R.per_row(chars * in_loops, words.row), most]
 
 
 def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -129,8 +138,9 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Words are runs of anything but ASCII white space. Adds to ``id_col`` (or to all
     columns, with ``keep_columns``): ``n_words``, ``word_chars`` (code points in words),
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one),
-    ``n_repeat_words`` and ``n_repeat_chars`` (in sequences of ``repeat_words`` or more
-    words that occur again), ``longest_repeat``, ``base_failed`` and ``kept``.
+    ``n_repeat_words`` (in sequences of ``repeat_words`` or more words that occur again),
+    ``n_repeat_chars`` (in such sequences of ``LOOP_WORDS`` or more), ``longest_repeat``,
+    ``base_failed`` and ``kept``.
 
     A null or empty text has no words and fails; repeated rows are judged alike; an
     existing column with one of these names is replaced.

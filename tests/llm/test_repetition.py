@@ -36,6 +36,15 @@ def test_equals_brute_force(documents):
     assert got[len(got) - 1].kept
 
 
+def test_loops_over_single_words_are_rejected(documents):
+    # Made up for the test: every word is said a few times, then the next one.
+    loop = " ".join(f"Word{i}." for i in range(30) for _ in range(7))
+    prose = " ".join(f"w{i} of the w{i % 50}" for i in range(300))
+    looped, plain = sorted(repetition_rules(documents([(1, loop), (2, prose)])).collect(), key=lambda r: r.doc_id)
+    assert (looped.n_repeat_words, looped.base_failed, looped.kept) == (0, False, False)
+    assert looped.n_repeat_chars == looped.word_chars and plain.kept and plain.n_repeat_chars == 0
+
+
 def test_longest_repeat_of_every_word():
     rng = random.Random(2)
     for least in (1, 3, 8):
