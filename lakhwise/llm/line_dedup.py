@@ -1,7 +1,7 @@
-"""Remove passages that occur elsewhere, by windows of three consecutive lines.
+"""Remove passages that occur elsewhere, by windows of up to three consecutive lines.
 
-One shared line may be chance or a heading; three in a row are a copied passage. Every
-window is hashed, windows found more than once in the corpus keep their first occurrence,
+One shared line may be chance or a heading; three in a row are a copied passage, and so are
+fewer lines of many words or a whole text of one or two lines. Every window is hashed, windows found more than once in the corpus keep their first occurrence,
 and the lines that later occurrences cover are removed.
 """
 
@@ -18,10 +18,13 @@ from lakhwise.llm import ragged as R
 from lakhwise.llm.shared import written
 
 WINDOW_LINES = 3
+#: Fewer lines form a window if they have more words than this.
+LONG_WORDS = 50
 
 
 def line_windows(docs: DataFrame, id_col: str, text_col: str, size: int = WINDOW_LINES) -> DataFrame:
-    """Windows of ``size`` consecutive lines that hold a word, as one array per text.
+    """Windows of consecutive lines that hold a word, as one array per text: ``size`` lines, or
+    fewer that have more than ``LONG_WORDS`` words or are all the text has.
 
     ``from`` and ``to`` count all lines, blank ones included. A window is known by its
     64-bit hash together with its length in bytes.
@@ -37,14 +40,24 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str, size: int = WINDOW
                 owner, start = lines.owner[worded], lines.start[worded]
                 number = breaks[start] - breaks[slab.begin[owner]]
                 upto = np.concatenate([[0], np.cumsum((lines.end - lines.start)[worded])])
-                key = R.shingle_hashes(R.run_hashes(slab, lines, False)[worded], size)
-                at = np.arange(len(key))
-                at = at[owner[at] == owner[at + size - 1]]
+                n_words = np.concatenate([[0], np.cumsum((before[1] - before[0])[worded])])
+                n_lines = np.bincount(owner, minlength=len(slab))
+                hashes = R.run_hashes(slab, lines, False)[worded]
+                found = []
+                for n in range(1, size + 1):
+                    key = R.shingle_hashes(hashes, n)
+                    at = np.arange(len(key))
+                    at = at[owner[at] == owner[at + n - 1]]
+                    if n < size:
+                        at = at[(n_words[at + n] - n_words[at] > LONG_WORDS) | (n_lines[owner[at]] == n)]
+                    found.append((owner[at], key[at].view(np.int64), upto[at + n] - upto[at], number[at], number[at + n - 1]))
+                text_of, key, n_bytes, first, last = map(np.concatenate, zip(*found))
+                order = np.argsort(text_of, kind="stable")
                 windows = pa.StructArray.from_arrays(
-                    [pa.array(key[at].view(np.int64)), pa.array((upto[at + size] - upto[at]).astype(np.int64)),
-                     pa.array(number[at].astype(np.int32)), pa.array(number[at + size - 1].astype(np.int32))],
+                    [pa.array(key[order]), pa.array(n_bytes[order].astype(np.int64)),
+                     pa.array(first[order].astype(np.int32)), pa.array(last[order].astype(np.int32))],
                     ["hash", "bytes", "from", "to"])
-                offsets = np.searchsorted(owner[at], np.arange(len(slab) + 1)).astype(np.int32)
+                offsets = np.searchsorted(text_of[order], np.arange(len(slab) + 1)).astype(np.int32)
                 part = batch.slice(slab.first, len(slab))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.ListArray.from_arrays(pa.array(offsets), windows)],
@@ -61,7 +74,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     The first occurrence is the one with the smallest id, then the earliest line; it stays
     whole, also where a repeat overlaps it. Blank lines inside a removed passage go with it.
-    Texts of fewer than ``size`` lines stay as they are, null texts stay null. Rows with equal
+    Null texts stay null. Rows with equal
     id and text count as one document, and a null id comes first. An existing column
     ``n_lines_removed`` is replaced.
     """
