@@ -28,7 +28,9 @@ def leaf_budgets(supply: dict[tuple, int], weights: list[dict[str, float]], budg
     branches: dict[str, dict[tuple, int]] = {}
     for leaf, have in supply.items():
         branches.setdefault(leaf[0], {})[leaf[1:]] = have
-    room = {k: max_epochs * sum(b.values()) for k, b in branches.items()}
+    # Leaves with a value of no weight give nothing, so they are no room.
+    room = {k: max_epochs * sum(have for leaf, have in b.items() if all(w.get(v, 0) > 0 for w, v in zip(weights[1:], leaf)))
+            for k, b in branches.items()}
     given, open_ = dict.fromkeys(branches, 0.0), {k for k in branches if weights[0].get(k, 0) > 0}
     left = budget
     while open_:

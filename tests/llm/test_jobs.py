@@ -132,6 +132,12 @@ def test_shortages_go_to_siblings_first():
     assert short == {("a", "x"): 10, ("a", "y"): 40, ("b", "x"): 175, ("b", "y"): 175}
 
 
+def test_leaves_without_weight_are_no_room():
+    supply = {("web", "en"): 100, ("web", "other"): 900, ("edited", "en"): 1000}
+    got = mixing.leaf_budgets(supply, [{"web": .6, "edited": .4}, {"en": 1}], 1000, max_epochs=1)
+    assert got == {("web", "en"): 100, ("web", "other"): 0, ("edited", "en"): 900}
+
+
 def test_mix_meets_its_budgets(spark):
     rows = [(i, "ab"[i % 10 == 0], 1 + i % 7) for i in range(3000)] + [(5000, None, 3), (5001, "a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n_tokens long").withColumn("epoch", F.lit("x"))
