@@ -39,7 +39,7 @@ WEB_SOURCES = [f"src{i}" for i in range(10)]
 EDITED_SOURCES = [f"src{i}" for i in range(10, 20)]
 MIX = {
     "domain": {"web": 0.6, "edited": 0.4},
-    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, OTHER: 0.05},
     "source": {**dict.fromkeys(WEB_SOURCES + EDITED_SOURCES, 1.0), OTHER: 1.0},
 }
 

@@ -150,6 +150,12 @@ def test_mix_meets_its_budgets(spark):
     assert mixing.mix_sources(docs.limit(0), {"source": {"a": 1}}).count() == 0
 
 
+def test_missing_and_unlisted_languages_are_drawn(documents):
+    lang = F.when(F.col("doc_id") % 10 == 0, None).when(F.col("doc_id") % 10 == 1, "it").otherwise("en")
+    docs = documents([(i, "some words") for i in range(400)]).withColumn("lang", lang)
+    assert {r.lang for r in jobs.mix_documents(docs).collect()} == {None, "it", "en"}
+
+
 def test_every_job_on_tables_with_odd_rows(spark, odd_dir):
     n = spark.read.parquet(f"{odd_dir}/documents.parquet").count()
     pages = spark.read.parquet(f"{odd_dir}/pages.parquet").count()
