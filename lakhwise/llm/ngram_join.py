@@ -178,9 +178,9 @@ def _search(docs: DataFrame, near: DataFrame, carriers: DataFrame, size: int, pe
     def search(table: pa.Table) -> pa.Table:
         nodes = table.column("node").combine_chunks().to_pylist()
         text = table.column("text").combine_chunks()
-        sets = dict(zip(nodes, (s for slab in R.slabs(text) for s in shingle_sets(slab, size))))
+        found = zip(nodes, (s for slab in R.slabs(text) for s in shingle_sets(slab, size)))
         # a row that only shares its id with the set's document is not that set
-        sets = {k: s for k, s in sets.items() if len(s) and set_key(s) == k}
+        sets = {k: s for k, s in found if len(s) and set_key(s) == k}
         names = list(sets)
         found = links_within(list(sets.values()), percent)
         return pa.table({"a": pa.array([names[i] for i, _ in found], pa.int64()),

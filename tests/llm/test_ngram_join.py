@@ -73,6 +73,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(500, 560)]}
 
 
+def test_different_texts_with_one_id_keep_their_links(documents):
+    a, b = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(1, a), (1, b), (2, a + " end"), (3, b + " end")]
+    for docs in (rows, rows[::-1]):
+        assert {r.component_id for r in jaccard_components(documents(docs)).collect()} == {1}
+
+
 def test_empty_table_and_repeated_rows(documents):
     assert jaccard_components(documents([])).count() == 0
     got = jaccard_components(documents([(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, "x")])).collect()
