@@ -21,6 +21,7 @@ from lakhwise.llm.ngram_join import jaccard_components
 from lakhwise.llm.repetition import repetition_rules
 from lakhwise.llm.shared import shared_path
 from lakhwise.llm.token_counts import token_counts
+from lakhwise.llm.token_shards import read_token_shards, write_token_shards
 from lakhwise.llm.url_filter import judge_urls, matching_rule, parse_rules, train_url_filter, with_host_and_path
 from lakhwise.llm.warc import read_archives, write_archives
 
@@ -33,6 +34,8 @@ block com/de/
 """
 
 VOCABULARY = "byte_bpe_50k.json"
+SHARD_VOCABULARY = "word_bpe_49k.json"
+END_ID = 2
 
 #: The first sources are general web crawls, the others edited collections.
 WEB_SOURCES = [f"src{i}" for i in range(10)]
@@ -123,3 +126,10 @@ def mix_training_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to train on in which epoch."""
     return mix_documents(_table(spark, data_dir, "documents")).select(
         "doc_id", "domain", "lang", "source", "n_tokens", "epoch")
+
+
+def pack_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents' token ids to shard files in the shared folder, and list what the files hold."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], SHARD_VOCABULARY)
+    docs = _table(spark, data_dir, "documents")
+    return read_token_shards(write_token_shards(docs, path, shared_path(spark, "tokens"), END_ID))
