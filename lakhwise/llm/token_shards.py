@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lakhwise.llm.ragged import slabs
 from lakhwise.llm.shared import written
 from lakhwise.llm.token_counts import pieces
 from lakhwise.llm.wavelet import BitPlane, WaveletMatrix
@@ -31,15 +32,16 @@ from lakhwise.operators.running import running_totals
 
 #: A shard ends with the text that brings it to so many tokens.
 SHARD_TOKENS = 1 << 22
-#: Words and word parts whose ids a task remembers.
-REMEMBERED = 400_000
+#: Word parts whose ids a task remembers, and characters that it encodes at a time.
+REMEMBERED = 800_000
+ENCODED_CHARS = 1 << 20
 MAGIC = b"WVLT\x01"
 _ID = np.dtype("<u4")
 
-#: Words that can be cut into parts here: printable ASCII and Latin letters, which the
-#: vocabulary's normaliser only lower-cases.
-_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: Text that can be cut into word parts here: ASCII, Latin letters and common punctuation,
+#: which the vocabulary's normaliser only lower-cases.
+_PLAIN = re.compile(r"[ \n\t\r!-~À-ÖØ-öø-ÿ‐-‧]*")
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \n\t\ra-z0-9ß-öø-ÿ]+")
 #: The split pattern of vocabularies that encode each part of a word by itself.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -47,8 +49,8 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 class Encoder:
     """Ids of texts as the ``tokenizers`` library gives them, without added special tokens.
 
-    Where the vocabulary drops white space and encodes every word by itself, each word is
-    encoded once and remembered.
+    Where the vocabulary drops white space and encodes every word part by itself, each part
+    is encoded once and remembered.
     """
 
     def __init__(self, content: str):
@@ -68,43 +70,67 @@ class Encoder:
             self.special = [t["content"] for t in spec["added_tokens"]]
             self.ends = np.zeros(1 << self.bits, bool)
             self.ends[[i for token, i in spec["model"]["vocab"].items() if token.endswith(suffix)]] = True
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, _ID).tobytes() for x in found]
 
-    def _learn_parts(self, parts: list[str]) -> None:
-        for i in range(0, len(parts), 256):
-            some = parts[i:i + 256]
+    def _plain(self, text: str) -> bool:
+        return bool(_PLAIN.fullmatch(text)) and not any(s in text for s in self.special)
+
+    def _cut(self, text: str, other: set[str]) -> list[str]:
+        """Parts that together have the text's ids. A word with other characters is one part
+        and goes to ``other``, too."""
+        if self._plain(text):
+            return _PARTS.findall(text.lower())
+        parts = []
+        for word in text.replace("\n", " ").split(" "):
+            if self._plain(word):
+                parts += _PARTS.findall(word.lower())
+            else:
+                parts.append(word)
+                other.add(word)
+        return parts
+
+    def _learn(self, plain: list[str], other: list[str]) -> None:
+        self.known.update(zip(other, self._whole(other)))
+        for i in range(0, len(plain), 256):
+            some = plain[i:i + 256]
             ids = np.frombuffer(self._whole([" ".join(some)])[0], _ID)
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            if len(cuts) != len(some):
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(ends) != len(some):
                 raise ValueError("the vocabulary does not end every word part with its suffix")
-            self.parts.update(zip(some, (x.tobytes() for x in np.split(ids, cuts[:-1]))))
+            raw = ids.tobytes()
+            self.known.update(zip(some, [raw[a:b] for a, b in zip([0, *ends], ends)]))
 
-    def _learn(self, words: set[str]) -> None:
-        plain = {w: _PARTS.findall(w.lower()) for w in words
-                 if _PLAIN.fullmatch(w) and not any(s in w for s in self.special)}
-        self._learn_parts(list(set().union(*plain.values()) - self.parts.keys()))
-        self.words.update((w, b"".join(map(self.parts.__getitem__, parts))) for w, parts in plain.items())
-        other = [w for w in words if w not in plain]
-        self.words.update(zip(other, self._whole(other)))
-
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
-            return np.frombuffer(self._whole([text])[0], _ID)
-        out = []
-        for piece in pieces(text):
-            words = piece.replace("\n", " ").split(" ")
-            if new := set(words) - self.words.keys():
-                self._learn(new)
-            out.append(b"".join(map(self.words.__getitem__, words)))
-            if len(self.words) > REMEMBERED or len(self.parts) > REMEMBERED:
-                self.words.clear()
-                self.parts.clear()
-        return np.frombuffer(b"".join(out), _ID)
+            return [np.frombuffer(x, _ID) for x in self._whole(texts)]
+        out: list[list[bytes]] = [[] for _ in texts]
+        cut: list[tuple[int, list[str]]] = []
+        other: set[str] = set()
+
+        def settle() -> None:
+            new = {p for p in set().union(*(parts for _, parts in cut)) if p not in self.known}
+            self._learn(list(new - other), list(new & other))
+            for i, parts in cut:
+                out[i].append(b"".join(map(self.known.__getitem__, parts)))
+            cut.clear()
+            other.clear()
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+
+        held = 0
+        for i, text in enumerate(texts):
+            for piece in pieces(text):
+                cut.append((i, self._cut(piece, other)))
+                held += len(piece)
+                if held >= ENCODED_CHARS:
+                    settle()
+                    held = 0
+        settle()
+        return [np.frombuffer(b"".join(x), _ID) for x in out]
 
 
 class Shard:
@@ -151,8 +177,8 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id
 
     Returns a row per shard: ``path``, ``n_docs``, ``n_tokens`` and ``start``, the tokens of all
     shards before it. A null or empty text has its end token alone; rows with the same id are
-    all kept, side by side; an empty table has no shards. One text is held in memory at a time
-    beside the shard that it fills, so a text longer than ``shard_tokens`` makes a longer shard.
+    all kept, side by side; an empty table has no shards. Beside the shard that it fills a task
+    holds a few megabytes of text, or one longer text; a text longer than ``shard_tokens`` makes a longer shard.
     A task that runs again writes new files, and only those of finished tasks are returned.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -178,14 +204,15 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id
                 ["path", "first_id", "turn", "n_docs", "n_tokens"])
 
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                tokens = np.append(encoder.encode(text.as_py() or ""), np.array([end_id], _ID))
-                ids.append(doc.as_py())
-                held.append(tokens)
-                size += len(tokens)
-                if size >= shard_tokens:
-                    yield shard()
-                    ids, held, size, turn = [], [], 0, turn + 1
+            for slab in slabs(batch.column(1)):
+                texts = [t or "" for t in batch.column(1).slice(slab.first, len(slab)).to_pylist()]
+                for doc, tokens in zip(batch.column(0).slice(slab.first, len(slab)).to_pylist(), encoder.encode(texts)):
+                    ids.append(doc)
+                    held.append(np.append(tokens, np.array([end_id], _ID)))
+                    size += len(held[-1])
+                    if size >= shard_tokens:
+                        yield shard()
+                        ids, held, size, turn = [], [], 0, turn + 1
         if ids:
             yield shard()
 

@@ -53,21 +53,21 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, numbers: np.ndarray, bits: int) -> WaveletMatrix:
-        planes = []
+        planes, numbers = [], numbers.astype(np.min_scalar_type((1 << bits) - 1))
         for shift in range(bits - 1, -1, -1):
-            ones = (numbers >> shift & 1).astype(bool)
+            ones = numbers & numbers.dtype.type(1 << shift) != 0
             planes.append(BitPlane(np.packbits(ones), len(numbers)))
             numbers = np.concatenate([numbers[~ones], numbers[ones]])
         return cls(planes, len(numbers))
 
     def numbers(self) -> np.ndarray:
         """The whole sequence, put together from the lowest plane upwards."""
-        out = np.zeros(self.length, np.uint32)
+        out = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
             ones = plane.bits()
             above = np.empty_like(out)
             above[~ones] = out[:plane.zeros]
-            above[ones] = out[plane.zeros:] | np.uint32(1 << shift)
+            above[ones] = out[plane.zeros:] | out.dtype.type(1 << shift)
             out = above
         return out
 

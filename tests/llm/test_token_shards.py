@@ -28,10 +28,10 @@ def test_wavelet_matrix_answers_like_the_plain_list(numbers, wanted):
     assert matrix.count(1 << 9) == 0
 
 
-@given(st.text(st.sampled_from("aAbé'sßÉİΣς \n\t ́.,<|>1²×漢字"), max_size=40) | st.text(max_size=30))
+@given(st.text(st.sampled_from("aAbé'sßÉİΣς \n\t ́.,<|>1²×’–漢字"), max_size=40) | st.text(max_size=30))
 @settings(max_examples=300, deadline=None)
 def test_encoder_gives_the_ids_of_the_library(text):
-    assert ENCODER.encode(text).tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+    assert ENCODER.encode([text])[0].tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
 def test_round_trip_through_shards(spark, documents):
