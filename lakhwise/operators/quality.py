@@ -74,7 +74,7 @@ def check_upper_outliers(df: DataFrame, cols: list[str], k: float = 3.0) -> Data
 def quality_verdict(df: DataFrame, ref_year: int = REFERENCE_YEAR) -> DataFrame:
     """All rule counts in one row; only negatives and future years raise the flag."""
     neg = _any_true([F.col("Selling_Price") < 0, F.col("Present_Price") < 0,
-                     F.col("Driven_kms") < 0, F.col("Year") > ref_year])
+                     F.col("Driven_kms") < 0])
     cols = ["Selling_Price", "Present_Price", "Driven_kms"]
     thr = outlier_thresholds(df, cols)
     counts = (df.crossJoin(F.broadcast(thr)).agg(

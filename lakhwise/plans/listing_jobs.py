@@ -343,7 +343,7 @@ QUALITY_VERDICT_SQL = """
 WITH t AS (SELECT avg(Selling_Price) + 3 * stddev_samp(Selling_Price) AS ts,
                   avg(Present_Price) + 3 * stddev_samp(Present_Price) AS tp,
                   avg(Driven_kms) + 3 * stddev_samp(Driven_kms) AS tk FROM car_listings),
-c AS (SELECT count(*) FILTER (WHERE Selling_Price < 0 OR Present_Price < 0 OR Driven_kms < 0 OR Year > 2026)
+c AS (SELECT count(*) FILTER (WHERE Selling_Price < 0 OR Present_Price < 0 OR Driven_kms < 0)
                AS negative_values,
              count(*) FILTER (WHERE Year > 2026) AS future_rows,
              count(*) FILTER (WHERE Selling_Price > Present_Price) AS above_showroom,

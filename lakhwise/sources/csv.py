@@ -5,7 +5,7 @@ keep only milliseconds, and backslash escaping breaks on text that holds both
 backslashes and quotes. These options keep leading, trailing and doubled
 spaces, microseconds, quotes, commas and line breaks; an empty cell reads as
 NULL and a quoted empty string as an empty string. Reads always use a declared
-schema, never inference.
+schema, never inference, and find its columns by their names in the header.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakhwise.sources.tables import require_columns
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -35,10 +37,28 @@ def write_csv(df: DataFrame, path: str) -> None:
 _EMPTY_MARK = "\u0001empty\u0001"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV folder with a declared schema."""
-    df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-          .option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST").schema(schema).csv(path))
-    return df.select(*[F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-                       if isinstance(f.dataType, T.StringType) else F.col(f.name)
-                       for f in schema.fields])
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, bad_row_col: str | None = None) -> DataFrame:
+    """Read a headed CSV folder with a declared schema.
+
+    Columns may stand in any order, further ones are left out, and a missing one is refused
+    with ``MissingColumns``. All files of the folder must have the same header. A row that
+    does not fit the schema ends the job; with ``bad_row_col`` it is kept, unchanged, in that
+    column, which is null for all other rows.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    header = reader.csv(path).columns
+    require_columns(header, schema, path)
+    stored = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in header])
+    reader = reader.option("emptyValue", _EMPTY_MARK).option("enforceSchema", "false")
+    if bad_row_col:
+        stored = stored.add(bad_row_col, T.StringType())
+        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", bad_row_col)
+    else:
+        reader = reader.option("mode", "FAILFAST")
+    # Without pruning, a row is bad or not whichever columns are read later.
+    df = reader.option("columnPruning", "false").schema(stored).csv(path)
+    value = lambda f: F.when(F.col(f.name) != _EMPTY_MARK, F.col(f.name)).when(F.col(f.name) == _EMPTY_MARK, "")
+    fields = [value(f).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    if bad_row_col:
+        fields = [F.when(F.col(bad_row_col).isNull(), c).alias(n) for c, n in zip(fields, schema.names)] + [F.col(bad_row_col)]
+    return df.select(*fields)

@@ -35,21 +35,37 @@ SCHEMAS: dict[str, T.StructType] = {
     "price_predictions": _schema(
         ("pred_id", _L), ("run_id", _L), ("row_id", _L), ("scored_at", _TS),
         ("Actual_Selling_Price", _D), ("Predicted_Selling_Price", _D)),
+    "request_sales": _schema(
+        ("sale_id", _L), ("request_id", _L), ("sold_at", _TS), ("sold_price", _D)),
+    "listing_files": _schema(("file_id", _L), ("received_at", _TS), ("content", _S)),
 }
 
 
+class MissingColumns(ValueError):
+    """An input lacks columns that its reader needs."""
+
+
+def require_columns(stored: list[str], schema: T.StructType, source: str) -> None:
+    """Raise ``MissingColumns``, naming them, if ``stored`` lacks columns of ``schema``."""
+    if missing := [c for c in schema.names if c not in stored]:
+        raise MissingColumns(f"{source} lacks the column {', '.join(missing)}; it has {', '.join(stored)}")
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` under ``base_dir`` (``<base_dir>/<name>.parquet``)."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema, from any store that Spark reads."""
+    """Read one table with its declared schema, from any store that Spark reads.
+
+    A table without one of the declared columns is refused: Spark would read nulls there.
+    """
     path = table_path(base_dir, name)
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(path)
+    if name not in SCHEMAS:
+        return spark.read.parquet(path)
+    require_columns(spark.read.parquet(path).columns, SCHEMAS[name], path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_as_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
