@@ -1,142 +1,49 @@
-"""Refit the linear price model month by month, each time on all earlier listings.
-
-One pass over the listings sums every month's products of inputs and price. The products
-of "all earlier months" are running sums of those small matrices, so each further month
-costs a small linear system instead of another pass.
-"""
+"""Refit the linear price model again and again: month by month, or on many random splits."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
-from lakhwise.operators.linear_run import LinearRun
-from lakhwise.operators.models import regression_metrics
+from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, ROW_ID
+from lakhwise.functions.split import is_test
+from lakhwise.operators.products import (ProductFit, input_labels, medians, modes, score_groups, summed_products,
+                                         value_counts)
 from lakhwise.operators.profile import long_values
 
-#: Directions with less than this share of a unit of spread count as collinear.
-COLLINEAR = 1e-10
-
-
-@dataclass
-class MonthModel:
-    """The model that prices the listings of ``month``, with its fill values."""
-
-    month: dt.date
-    train_rows: int
-    run: LinearRun
-    medians: dict[str, float]
-    modes: dict[str, str]
-
-
-def smallest_least_squares(products: np.ndarray, cross: np.ndarray) -> np.ndarray:
-    """The solution with the smallest sum of squares of ``products @ w = cross``."""
-    scale = np.sqrt(np.maximum(np.diag(products), 0))
-    scale[scale == 0] = 1
-    size, direction = np.linalg.eigh(products / np.outer(scale, scale))
-    kept = size > COLLINEAR
-    weights = direction[:, kept] @ (direction[:, kept].T @ (cross / scale) / size[kept]) / scale
-    free, _ = np.linalg.qr(direction[:, ~kept] / scale[:, None])
-    return weights - free @ (free.T @ weights)
-
-
-def monthly_products(listings: DataFrame, labels: list[tuple[str, str]]) -> dict[dt.date, np.ndarray]:
-    """Per month, the summed products of: numbers (null as 0), their null marks, label marks,
-    null marks of the label inputs, the price, and 1."""
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            numbers = rows[NUMERIC_INPUTS].astype("float64")
-            design = np.column_stack(
-                [numbers.fillna(0), numbers.isna(), *[rows[c] == label for c, label in labels],
-                 rows[CATEGORICAL_INPUTS].isna(), rows[TARGET], np.ones(len(rows))]).astype(float)
-            for month, at in rows.groupby("month").indices.items():
-                yield pd.DataFrame({"month": [month], "products": [(design[at].T @ design[at]).ravel()]})
-
-    sums = (listings.select("month", *NUMERIC_INPUTS, *CATEGORICAL_INPUTS, TARGET)
-            .mapInPandas(scan, "month date, products array<double>")
-            .select("month", F.posexplode("products").alias("cell", "product"))
-            .groupBy("month", "cell").agg(F.sum("product").alias("product"))
-            .groupBy("month").agg(F.array_sort(F.collect_list(F.struct("cell", "product"))).alias("cells")))
-    width = 2 * len(NUMERIC_INPUTS) + len(labels) + len(CATEGORICAL_INPUTS) + 2
-    return {r["month"]: np.array([c["product"] for c in r["cells"]]).reshape(width, width)
-            for r in sums.orderBy("month").collect()}
-
-
-def earlier_medians(listings: DataFrame) -> dict[dt.date, dict[str, float]]:
-    """Each number's median over all months before a month."""
-    counts = (long_values(listings, NUMERIC_INPUTS, "double", ["month"]).dropna(subset=["value"])
-              .groupBy("month", "name", "value").agg(F.count(F.lit(1)).alias("n")))
-    later = listings.select(F.col("month").alias("until")).distinct()
-    medians: dict[dt.date, dict[str, float]] = {}
-    for r in (counts.join(F.broadcast(later), F.col("month") < F.col("until"))
-              .groupBy("until", "name", "value").agg(F.sum("n").alias("n"))
-              .groupBy("until", "name").agg(F.percentile("value", 0.5, F.col("n")).alias("median")).collect()):
-        medians.setdefault(r["until"], {})[r["name"]] = r["median"]
-    return medians
-
-
-def earlier_modes(listings: DataFrame) -> tuple[list[tuple[str, str]], dict[dt.date, dict[str, str]]]:
-    """All labels, and each input's most frequent one over all months before a month."""
-    counts = (long_values(listings, CATEGORICAL_INPUTS, "string", ["month"]).dropna(subset=["value"])
-              .groupBy("month", "name", "value").agg(F.count(F.lit(1)).alias("n")))
-    before = counts.join(F.broadcast(listings.select(F.col("month").alias("until")).distinct()), F.col("month") < F.col("until"))
-    best = Window.partitionBy("until", "name").orderBy(F.desc("n"), "value")
-    modes: dict[dt.date, dict[str, str]] = {}
-    for r in (before.groupBy("until", "name", "value").agg(F.sum("n").alias("n"))
-              .withColumn("place", F.row_number().over(best)).filter("place = 1").collect()):
-        modes.setdefault(r["until"], {})[r["name"]] = r["value"]
-    return sorted((r["name"], r["value"]) for r in counts.select("name", "value").distinct().collect()), modes
-
 
-def fit_months(listings: DataFrame) -> list[MonthModel]:
+def fit_months(listings: DataFrame) -> list[ProductFit]:
     """One model for each month that has earlier listings. ``listings`` has ``month``, the
     inputs and a price in every row."""
-    labels, modes = earlier_modes(listings)
-    medians = earlier_medians(listings)
-    numbers, marks = len(NUMERIC_INPUTS), len(labels)
+    later = F.broadcast(listings.select(F.col("month").alias("until")).distinct())
+    before = lambda cols, kind: value_counts(listings, cols, kind, "month").join(later, F.col("month") < F.col("until"))
+    labels = input_labels(listings)
+    median, mode = medians(before(NUMERIC_INPUTS, "double"), "until"), modes(before(CATEGORICAL_INPUTS, "string"), "until")
     models, total = [], None
-    for month, products in monthly_products(listings, labels).items():
+    for month, products in summed_products(listings, labels, "month").items():
         if total is not None:
-            median, mode = medians.get(month, {}), modes.get(month, {})
-            # Filling nulls adds the null marks, times the fill, to the column of the filled value.
-            fill = np.zeros((len(total), numbers + marks + 2))
-            fill[:numbers, :numbers] = np.eye(numbers)
-            fill[numbers:2 * numbers, :numbers] = np.diag([median.get(c, 0.0) for c in NUMERIC_INPUTS])
-            fill[2 * numbers:2 * numbers + marks, numbers:-2] = np.eye(marks)
-            for i, c in enumerate(CATEGORICAL_INPUTS):
-                if c in mode:
-                    fill[2 * numbers + marks + i, numbers + labels.index((c, mode[c]))] = 1
-            fill[-2:, -2:] = np.eye(2)
-            filled = fill.T @ total @ fill
-            n, mean = filled[-1, -1], filled[-1] / filled[-1, -1]
-            spread = filled - n * np.outer(mean, mean)
-            weights = smallest_least_squares(spread[:-2, :-2], spread[:-2, -2])
-            by_label: dict[str, dict[str, float]] = {c: {} for c in CATEGORICAL_INPUTS}
-            for (c, label), w in zip(labels, weights[numbers:].tolist()):
-                by_label[c][label] = w
-            run = LinearRun(float(mean[-2] - mean[:-2] @ weights), dict(zip(NUMERIC_INPUTS, weights.tolist())), by_label)
-            models.append(MonthModel(month, int(n), run, median, mode))
+            models.append(ProductFit.fit(month, total, labels, median.get(month, {}), mode.get(month, {})))
         total = products if total is None else total + products
     return models
 
 
-def score_months(listings: DataFrame, models: list[MonthModel]) -> DataFrame:
-    """(month, train_rows, test_rows, MAE, RMSE, R2): each month's listings priced by its model."""
-    table = listings.sparkSession.createDataFrame(
-        [(m.month, m.train_rows, dict(m.run.terms()), m.medians, m.modes) for m in models],
-        "month date, train_rows long, terms map<string,double>, medians map<string,double>, modes map<string,string>")
-    weight = lambda name: F.coalesce(F.try_element_at("terms", name), F.lit(0.0))
-    price = weight(F.lit("intercept"))
-    for c in NUMERIC_INPUTS:
-        price += weight(F.lit(f"num__{c}")) * F.coalesce(F.col(c).cast("double"), F.try_element_at("medians", F.lit(c)), F.lit(0.0))
-    for c in CATEGORICAL_INPUTS:
-        price += weight(F.concat(F.lit(f"cat__{c}_"), F.coalesce(c, F.try_element_at("modes", F.lit(c)), F.lit(""))))
-    scored = listings.join(F.broadcast(table), "month").withColumn("prediction", price)
-    return regression_metrics(scored, TARGET, keys=["month", "train_rows"]).withColumnRenamed("n", "test_rows")
+def score_splits(listings: DataFrame, seeds: list[int]) -> DataFrame:
+    """(``seed``, ``train_rows``, ``test_rows``, ``MAE``, ``RMSE``, ``R2``): the model refitted on the training rows
+    of each seed's split and scored on its test rows. ``listings`` has a price in every row."""
+    tests = F.array_compact(F.array(*[F.when(is_test(ROW_ID, s), F.lit(s)) for s in seeds]))
+    rows = listings.withColumn("tests", tests)
+
+    def training_counts(cols: list[str], kind: str) -> DataFrame:
+        tested = [F.count_if(F.array_contains("tests", s)).alias(f"s{s}") for s in seeds]
+        counts = (long_values(rows, cols, kind, ["tests"]).dropna(subset=["value"])
+                  .groupBy("name", "value").agg(F.count(F.lit(1)).alias("all"), *tested))
+        trained = F.explode(F.array(*[F.struct(F.lit(s).alias("seed"), (F.col("all") - F.col(f"s{s}")).alias("n")) for s in seeds]))
+        return counts.select("name", "value", trained.alias("t")).select("name", "value", "t.*").filter("n > 0")
+
+    labels = input_labels(listings)
+    median, mode = medians(training_counts(NUMERIC_INPUTS, "double"), "seed"), modes(training_counts(CATEGORICAL_INPUTS, "string"), "seed")
+    # Seed 0 stands for all rows; a split's training rows are those without its test rows.
+    products = summed_products(rows.withColumn("seed", F.explode(F.concat(F.array(F.lit(0)), "tests"))), labels, "seed")
+    fits = [ProductFit.fit(s, products[0] - products.get(s, 0), labels, median.get(s, {}), mode.get(s, {}))
+            for s in seeds if 0 in products and s in median]
+    return score_groups(rows.withColumn("seed", F.explode("tests")), fits, "seed")

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
+from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, SPLIT_SEED, TARGET
 from lakhwise.functions.split import is_test
 from lakhwise.functions.stats import without_nan
 from lakhwise.operators import features as feat
-from lakhwise.operators import models, retraining
+from lakhwise.operators import models, retraining, tuning
 from lakhwise.operators.dedup import dedup_keep_first
 from lakhwise.operators.features import FeatureSpec, Preprocessing
+from lakhwise.operators.products import score_groups
 from lakhwise.operators.selection import model_rank
 from lakhwise.plans.common import (FEATURE_TABLE_CTE, TRAIN_FILTER, features, listings,
                                    materialized_features)
@@ -226,5 +229,41 @@ def retrain_price_model_monthly(spark: SparkSession, data_dir: str) -> DataFrame
     fitted = retraining.fit_months(months)
     for m in fitted:
         m.run.pipeline_model(m.medians, m.modes).write().overwrite().save(
-            result_path(spark, data_dir, "models", "monthly", f"{m.month:%Y-%m}"))
-    return retraining.score_months(months, fitted)
+            result_path(spark, data_dir, "models", "monthly", f"{m.key:%Y-%m}"))
+    return score_groups(months, fitted, "month")
+
+
+def measure_split_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the linear model's hold-out metrics depend on the split: refitted on twenty splits."""
+    priced = without_nan(features(spark, data_dir)).filter(F.col(TARGET).isNotNull())
+    return retraining.score_splits(written(priced.select(*MODEL_COLUMNS), "split-listings"), list(range(1, 21)))
+
+
+#: Settings that ``tune_price_models`` tries, and its number of folds.
+PENALTIES = [0.0, 0.001, 0.01, 0.1]
+FOREST_GRID = [{"maxDepth": 6}, {"maxDepth": 10}]
+BOOSTING_GRID = [{"maxDepth": 3}, {"maxDepth": 5}]
+FOLDS = 3
+
+
+def tune_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings of all three models by cross-validation on the training rows; the winner is refitted
+    on all of them, saved, and scored once on the hold-out.
+
+    One row per setting tried: ``Model``, ``settings``, ``cv_RMSE`` and ``is_best``; only the winner has the
+    hold-out figures ``test_rows``, ``MAE``, ``RMSE`` and ``R2``.
+    """
+    priced = without_nan(features(spark, data_dir)).filter(F.col(TARGET).isNotNull())
+    ft = written(priced.select(*MODEL_COLUMNS), "priced")
+    train = written(feat.training_rows(ft).withColumn("fold", tuning.fold_of(FOLDS)), "folds")
+    forest = RandomForestRegressor(numTrees=20, featureSubsetStrategy="all", maxBins=128, seed=SPLIT_SEED)
+    boosting = GBTRegressor(maxIter=20, stepSize=0.2, maxBins=128, seed=SPLIT_SEED)
+    tried = [*tuning.tune_linear(train, PENALTIES, FOLDS),
+             *tuning.tune_trees(train, "Random Forest", forest, FOREST_GRID, FOLDS, SPEC),
+             *tuning.tune_trees(train, "Gradient Boosting", boosting, BOOSTING_GRID, FOLDS, SPEC)]
+    best = min(tried, key=lambda t: t.rmse)
+    best.model.write().overwrite().save(result_path(spark, data_dir, "models", "tuned"))
+    scored = models.regression_metrics(best.model.transform(ft.filter(is_test("row_id"))), TARGET)
+    table = spark.createDataFrame([(t.name, json.dumps(t.settings), t.rmse, t is best) for t in tried],
+                                  "Model string, settings string, cv_RMSE double, is_best boolean")
+    return table.join(F.broadcast(scored.withColumnRenamed("n", "test_rows")), F.col("is_best"), "left")

@@ -7,7 +7,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
-from lakhwise.operators.retraining import smallest_least_squares
+from lakhwise.functions.split import is_test
+from lakhwise.functions.stats import without_nan
+from lakhwise.operators import tuning
+from lakhwise.operators.products import smallest_least_squares, summed_products
 from lakhwise.operators.running import running_totals, totals_up_to
 from lakhwise.plans import model_jobs, pipeline_jobs
 from lakhwise.plans.common import features
@@ -85,3 +88,45 @@ def test_report_facts_equal_the_feature_table(spark, small_dir):
     assert facts["category_mean", "Fuel_Type", "CNG"] == pytest.approx(cng[TARGET].mean())
     sections = {s for s, _, _ in facts}
     assert {"experiment_models", "top_feature_direction", "logged_error", "correlation"} <= sections
+
+
+def test_every_split_is_scored_by_its_own_training_rows(spark, odd_dir):
+    got = {r["seed"]: r for r in model_jobs.measure_split_sensitivity(spark, odd_dir).collect()}
+    assert sorted(got) == list(range(1, 21))
+    rows = features(spark, odd_dir).filter(F.col(TARGET).isNotNull() & ~F.isnan(TARGET))
+    for seed in (1, 20):
+        table = rows.withColumn("test", is_test("row_id", seed)).toPandas()
+        train, test = table[~table["test"]], table[table["test"]]
+        error = test[TARGET] - _price_month(train, test)
+        assert (got[seed]["train_rows"], got[seed]["test_rows"]) == (len(train), len(test))
+        assert got[seed]["MAE"] == pytest.approx(error.abs().mean(), rel=1e-6)
+        assert got[seed]["R2"] == pytest.approx(1 - (error ** 2).sum() / ((test[TARGET] - test[TARGET].mean()) ** 2).sum(), rel=1e-6)
+
+
+def test_linear_folds_equal_least_squares_without_the_fold(spark, odd_dir):
+    rows = (features(spark, odd_dir).filter(F.col(TARGET).isNotNull() & ~F.isnan(TARGET) & ~is_test("row_id"))
+            .withColumn("fold", tuning.fold_of(3)).cache())
+    fits, errors = tuning.linear_fits(without_nan(rows), [0.0, 0.1], 3)
+    table, squared = rows.toPandas(), 0.0
+    for fold in range(3):
+        rest, held = table[table["fold"] != fold], table[table["fold"] == fold]
+        assert fits[0.0, fold].train_rows == len(rest)
+        squared += ((held[TARGET] - _price_month(rest, held)) ** 2).sum()
+    assert errors[0.0] == pytest.approx(np.sqrt(squared / len(table)), rel=1e-6)
+    # A penalty shrinks the leading input's weight and costs accuracy on the rows fitted on.
+    assert 0 < fits[0.1, -1].run.numeric["Present_Price"] < fits[0.0, -1].run.numeric["Present_Price"]
+    products = summed_products(without_nan(rows).withColumn("all", F.lit(0)), fits[0.0, -1].labels, "all")[0]
+    assert fits[0.0, -1].squared_error(products) < fits[0.1, -1].squared_error(products)
+
+
+def test_tuned_model_is_chosen_on_training_rows_and_scored_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(model_jobs, "BOOSTING_GRID", [{"maxDepth": 2, "maxIter": 3}])
+    monkeypatch.setattr(model_jobs, "FOREST_GRID", [{"maxDepth": 2, "numTrees": 3}, {"maxDepth": 6, "numTrees": 3}])
+    tried = model_jobs.tune_price_models(spark, small_dir).collect()
+    assert {r["Model"] for r in tried} == {"Linear Regression", "Random Forest", "Gradient Boosting"}
+    best = min(tried, key=lambda r: r["cv_RMSE"])
+    assert [r for r in tried if r["is_best"]] == [best] == [r for r in tried if r["RMSE"] is not None]
+    saved = PipelineModel.load(result_path(spark, small_dir, "models", "tuned"))
+    test = features(spark, small_dir).filter(F.col(TARGET).isNotNull() & is_test("row_id"))
+    rmse = saved.transform(test).agg(F.sqrt(F.avg((F.col(TARGET) - F.col("prediction")) ** 2))).first()[0]
+    assert rmse == pytest.approx(best["RMSE"], rel=1e-9)
