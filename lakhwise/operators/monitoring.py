@@ -3,12 +3,12 @@ moved, and what comparable listings ask."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
 from lakhwise.functions.stats import nan_to_null, without_nan
-from lakhwise.operators.evaluation import pairs
+from lakhwise.operators.evaluation import ACTUAL, PREDICTED, clean_log, pairs
 from lakhwise.operators.joins import salted_join
 from lakhwise.operators.profile import long_values
 from lakhwise.operators.running import running_totals, totals_up_to
@@ -38,6 +38,34 @@ def price_band_coverage(log: DataFrame, runs: DataFrame) -> DataFrame:
         F.min(F.when(10 * F.col("rank") >= 9 * size, F.col("error"))).alias("width_90"))
 
 
+def backtest_bands(log: DataFrame) -> DataFrame:
+    """Per run and month of its realised prices: the half-width of the 90 % band that all earlier
+    months suggest, and how many of the month's own prices it covers.
+
+    Errors are counted by value and cut into ranges of their order. From the ranges' sizes follows
+    which one holds each month's wanted error, and only that one is searched.
+    """
+    error = F.abs(F.col(ACTUAL) - F.col(PREDICTED)).alias("error")
+    counts = (clean_log(log).filter((F.col(PREDICTED) >= 0) & F.col(ACTUAL).isNotNull())
+              .select("run_id", F.trunc("scored_at", "month").alias("month"), error)
+              .groupBy("run_id", "month", "error").agg(F.count(F.lit(1)).alias("n")))
+    counts = written(counts.repartitionByRange("run_id", "error").withColumn("range", F.spark_partition_id()), "errors")
+    upto = lambda order, *keys: Window.partitionBy("run_id", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    months = counts.groupBy("run_id", "month").agg(F.sum("n").alias("n")).withColumn(
+        "history", F.sum("n").over(upto("month")) - F.col("n"))
+    wanted = months.filter("history > 0").select("run_id", F.col("month").alias("until"), F.expr("(9 * history + 9) DIV 10").alias("place"))
+    sizes = counts.groupBy("run_id", "range", "month").agg(F.sum("n").alias("held"))
+    reached = (sizes.join(wanted, "run_id").filter("month < until").groupBy("run_id", "until", "place", "range")
+               .agg(F.sum("held").alias("held")).withColumn("last", F.sum("held").over(upto("range", "until")))
+               .filter("last - held < place and place <= last").selectExpr("run_id", "range", "until", "place - last + held AS place"))
+    widths = (counts.join(reached, ["run_id", "range"]).filter("month < until").groupBy("run_id", "until", "place", "error")
+              .agg(F.sum("n").alias("n")).withColumn("last", F.sum("n").over(upto("error", "until")))
+              .filter("place <= last").groupBy("run_id", F.col("until").alias("month")).agg(F.min("error").alias("width")))
+    covered = salted_join(counts, widths, ["run_id", "month"], salt_from="error").groupBy("run_id", "month", "width").agg(
+        F.sum(F.when(F.col("error") <= F.col("width"), F.col("n")).otherwise(0)).alias("covered"))
+    return months.join(covered, ["run_id", "month"], "left").select("run_id", "month", "n", "history", "width", "covered")
+
+
 def comparable_listings(requests: DataFrame, ft: DataFrame, margin: float = 0.1) -> DataFrame:
     """Per request, the number and mean asking price of the listings with the same age and
     labels whose showroom price lies within ``margin`` of the request's.

@@ -30,6 +30,25 @@ FROM o GROUP BY run_id, segment
 """
 
 
+def backtest_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's 90 % error band, recalibrated every month on the months before, tried on the month itself."""
+    return monitoring.backtest_bands(read_table(spark, data_dir, "price_predictions"))
+
+
+BACKTEST_PRICE_BANDS_SQL = f"""
+WITH {LOG_CTE}, t AS (SELECT DISTINCT pred_id, CAST(date_trunc('month', scored_at) AS DATE) AS month FROM price_predictions),
+x AS (SELECT run_id, month, abs(a - p) AS e FROM log JOIN t USING (pred_id) WHERE a IS NOT NULL AND p >= 0),
+m AS (SELECT run_id, month, count(*) AS n FROM x GROUP BY run_id, month),
+h AS (SELECT m.run_id, m.month, e, count(*) OVER (PARTITION BY m.run_id, m.month) AS history,
+             row_number() OVER (PARTITION BY m.run_id, m.month ORDER BY e) AS place
+      FROM m JOIN x ON x.run_id = m.run_id AND x.month < m.month),
+w AS (SELECT run_id, month, history, e AS width FROM h WHERE place = (9 * history + 9) // 10),
+c AS (SELECT run_id, month, count(*) FILTER (WHERE e <= width) AS covered FROM x JOIN w USING (run_id, month) GROUP BY run_id, month)
+SELECT run_id, month, n, coalesce(history, 0) AS history, width, covered
+FROM m LEFT JOIN w USING (run_id, month) LEFT JOIN c USING (run_id, month)
+"""
+
+
 def estimate_from_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What comparable listings ask, as a benchmark for every request."""
     return monitoring.comparable_listings(read_table(spark, data_dir, "score_requests"), features(spark, data_dir))
