@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakhwise.llm import ragged as R
+from lakhwise.llm.bitset import BitSet
 from lakhwise.llm.shared import written
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 4
-#: Bits of the filter that spares documents' shingles the join (2 MB in every task).
-FILTER_BITS = 1 << 24
 
 _A_TO_Z = bytes.maketrans(bytes(range(0x41, 0x5B)), bytes(range(0x61, 0x7B)))
 
@@ -62,27 +61,20 @@ def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
             .withColumn("window", F.xxhash64(F.array_join("words", " "))))
 
 
-def _shingle_filter(windows: DataFrame) -> np.ndarray:
-    """Bit set of all windows' shingles; its size does not depend on their number."""
-    parts = (windows.select(F.explode("shingles").alias("key"))
-             .select((F.pmod("key", F.lit(FILTER_BITS)) + 1).alias("bit"))
-             .groupBy(F.expr("bitmap_bucket_number(bit)").alias("part"))
-             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits")).collect())
-    bits = np.zeros(FILTER_BITS, bool)
-    for part, packed in parts:
-        own = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").view(bool)
-        bits[(part - 1) * len(own):part * len(own)] = own
-    return bits
+def _shingle_filter(windows: DataFrame) -> BitSet:
+    """The shingles of all windows, which spare most of the documents' shingles the join."""
+    count = windows.agg(F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()[0]
+    return BitSet.of(windows.select(F.explode("shingles").alias("key")), count)
 
 
-def _shingle_hits(docs: DataFrame, id_col: str, text_col: str, listed: np.ndarray,
+def _shingle_hits(docs: DataFrame, id_col: str, text_col: str, listed: BitSet,
                   sizes: list[int], window: int) -> DataFrame:
     """Every document's word count and its shingles that may belong to a window, each
     with the words around it that a window could cover."""
-    listed = docs.sparkSession.sparkContext.broadcast(np.packbits(listed))
+    listed = docs.sparkSession.sparkContext.broadcast(listed)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(listed.value).view(bool)
+        wanted = listed.value
         for batch in batches:
             for slab in R.slabs(_column(batch, text_col)):
                 words = R.runs(slab, R.ALNUM)
@@ -90,7 +82,7 @@ def _shingle_hits(docs: DataFrame, id_col: str, text_col: str, listed: np.ndarra
                 at, keys, width = [], [], []
                 for size in sizes:
                     key = R.shingle_hashes(hashes, size)
-                    hit = np.flatnonzero(bits[key & np.uint64(FILTER_BITS - 1)])
+                    hit = np.flatnonzero(wanted.holds(key))
                     hit = hit[owner[hit] == owner[hit + size - 1]]
                     at.append(hit), keys.append(key[hit]), width.append(np.full(len(hit), size))
                 at, keys, width = map(np.concatenate, (at, keys, width))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakhwise.llm import ragged as R
+from lakhwise.llm.bitset import BitSet
 from lakhwise.llm.components import components
 from lakhwise.llm.shared import written
 
@@ -30,9 +31,6 @@ BAND_ROWS = 6
 MISS = 1e-9
 #: Shingles that one search task holds (8 bytes each), if no single text is longer.
 TASK_SHINGLES = 1 << 20
-#: Up to so many sets with possible partners, their ids go to the texts (some 20 MB); beyond,
-#: both are shuffled.
-BROADCAST_SETS = 200_000
 
 
 def shingle_sets(slab: R.Slab, size: int) -> list[np.ndarray]:
@@ -154,6 +152,19 @@ def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(scan, f"doc_id {kind}, n_shingles long, node long, keys array<long>")
 
 
+def _with_key_in(docs: DataFrame, wanted: BitSet) -> DataFrame:
+    """The documents whose id may be wanted, so that no other text is shuffled."""
+    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.asarray(batch.column(0)).view(np.uint64)
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(wanted.value.holds(keys))) for c in batch.columns[1:]], ["doc_id", "text"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select(F.xxhash64("doc_id").alias("key"), "doc_id", "text").mapInArrow(scan, f"doc_id {kind}, text string")
+
+
 def _search(docs: DataFrame, near: DataFrame, carriers: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between sets that met, found in tasks of bounded size.
 
@@ -171,9 +182,8 @@ def _search(docs: DataFrame, near: DataFrame, carriers: DataFrame, size: int, pe
         F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                     lambda i: F.xxhash64("root", F.least(i, block), F.greatest(i, block))))
     placed = members.join(large, "root", "left").select(F.col("carrier").alias("doc_id"), "node", task.alias("tasks"))
-    if count <= BROADCAST_SETS:
-        placed = F.broadcast(placed)
-    texts = docs.join(placed, "doc_id").select(F.explode("tasks").alias("task"), "node", "text")
+    wanted = BitSet.of(members.select(F.xxhash64("carrier").alias("key")), count)
+    texts = _with_key_in(docs, wanted).join(placed, "doc_id").select(F.explode("tasks").alias("task"), "node", "text")
 
     def search(table: pa.Table) -> pa.Table:
         nodes = table.column("node").combine_chunks().to_pylist()
