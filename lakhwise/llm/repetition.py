@@ -132,8 +132,8 @@ def _profile(slab: R.Slab, repeat_words: int) -> list[np.ndarray]:
 
 
 def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     repeat_words: int = REPEAT_WORDS, keep_columns: bool = False) -> DataFrame:
-    """Judge every text by its repetition.
+                     repeat_words: int = REPEAT_WORDS, keep_columns: bool = False, min_words: int = MIN_WORDS) -> DataFrame:
+    """Judge every text by its repetition. One with fewer than ``min_words`` words fails.
 
     Words are runs of anything but ASCII white space. Adds to ``id_col`` (or to all
     columns, with ``keep_columns``): ``n_words``, ``word_chars`` (code points in words),
@@ -142,7 +142,7 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``n_repeat_chars`` (in such sequences of ``LOOP_WORDS`` or more), ``longest_repeat``,
     ``base_failed`` and ``kept``.
 
-    A null or empty text has no words and fails; repeated rows are judged alike; an
+    A null or empty text has no words and fails unless ``min_words`` is 0; repeated rows are judged alike; an
     existing column with one of these names is replaced.
     """
     kept = [c for c in docs.columns if c not in [*FIGURES, "base_failed", "kept"]] if keep_columns else [id_col]
@@ -158,7 +158,7 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      *(pa.array(x, pa.int64()) for x in _profile(slab, repeat_words))], [*kept, *FIGURES])
 
     schema = StructType([*source.select(*kept).schema, *(StructField(n, LongType()) for n in FIGURES)])
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
     fits = ((100 * F.col("n_repeat_chars") <= MAX_COVERED_CHARS_PCT * F.col("word_chars"))
             & (F.col("longest_repeat") <= MAX_LONGEST_REPEAT))
     return (source.mapInArrow(scan, schema)
