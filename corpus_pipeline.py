@@ -34,8 +34,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are very short or repeat themselves; null and empty texts go too."""
-    judged = repetition_rules(_packed(docs), keep_columns=True)
+    """Drop texts that repeat themselves or have no words. Short ones stay: most are clean."""
+    judged = repetition_rules(_packed(docs), keep_columns=True, min_words=1)
     return judged.filter("kept").select(*_unpacked(docs.columns))
 
 
