@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bits for each key, up to a set of 32 MB. A fuller set only lets more rows through.
+#: Bits for each key, from a set of 2 MB up to one of 32 MB. A fuller set only lets more rows through.
 BITS_A_KEY = 16
 MOST_BITS = 1 << 28
-LEAST_BITS = 1 << 20
+LEAST_BITS = 1 << 24
 
 
 class BitSet:
