@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakhwise.config import ROW_ID
-from lakhwise.functions.stats import sample_std
-from lakhwise.operators.quantiles import for_every_name, grouped_quantiles
+from lakhwise.operators.quantiles import for_every_name
 
 
 def is_numeric_type(dt: T.DataType) -> bool:
@@ -67,19 +66,28 @@ def long_values(df: DataFrame, cols: list[str], value_type: str = "double",
     return cast.unpivot(keep, cols, "name", "value") if cols else cast
 
 
+def value_summary(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
+    """(``name``, ``count``, ``mean``, ``std``, ``min``, ``q``, ``max``) per column over its non-null values.
+
+    Every figure follows from how often each value occurs, so the rows are read and shuffled once.
+    """
+    counts = (long_values(df, cols).filter(F.col("value").isNotNull())
+              .groupBy("name", "value").agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n")
+    stats = counts.groupBy("name").agg(
+        total.alias("count"), (F.sum(F.col("n") * F.col("value")) / total).alias("mean"),
+        F.min("value").alias("min"), F.percentile("value", probs, F.col("n")).alias("q"), F.max("value").alias("max"))
+    # One row per column. The counts are not made again: both uses share their shuffle.
+    apart = F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("apart")
+    spread = counts.join(F.broadcast(stats.select("name", "mean")), "name").groupBy("name").agg(apart)
+    std = F.when(F.col("count") > 1, F.when(F.col("min") == F.col("max"), 0.0).otherwise(F.sqrt(F.col("apart") / (F.col("count") - 1))))
+    return for_every_name(stats.join(spread, "name").select("name", "count", "mean", std.alias("std"), "min", "q", "max"), cols, "count")
+
+
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles, max per column."""
-    lv = long_values(df, cols)
-    q = grouped_quantiles(lv, ["name"], "value", [0.25, 0.5, 0.75])
-    out = lv.groupBy("name").agg(
-        F.count("value").cast("long").alias("count"),
-        F.avg("value").alias("mean"),
-        sample_std("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max")).join(q, "name", "left")
-    return for_every_name(out, cols, "count").select("name", "count", "mean", "std", "min",
-                      F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
-                      F.col("q")[2].alias("q75"), "max")
+    return value_summary(df, cols, [0.25, 0.5, 0.75]).select(
+        "name", "count", "mean", "std", "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
 
 
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -107,13 +115,21 @@ def distinct_values_first_seen(df: DataFrame, cols: list[str], id_col: str = ROW
 def distinct_count(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Exact number of distinct non-null values per column.
 
-    One aggregate of ``count(DISTINCT c)`` per column: Spark plans it as one
-    ``Expand`` with a partial (map-side) de-duplication per column, with no cast of
-    the values to text.
+    Whole numbers set bits, in maps of 32,768 neighbouring values each: a column of row numbers
+    shuffles a few maps instead of all its values. For other columns, one aggregate of
+    ``count(DISTINCT c)`` each is planned as one ``Expand`` with a map-side de-duplication.
     """
     cols = cols or df.columns
-    row = df.agg(*[F.count_distinct(c).cast("long").alias(c) for c in cols])
-    return row.unpivot([], cols, "name", "distinct")
+    whole = [c for c in cols if isinstance(df.schema[c].dataType, T.IntegralType)]
+    counts = []
+    if whole:
+        maps = (long_values(df, whole, "bigint").groupBy("name", F.bitmap_bucket_number("value").alias("at"))
+                .agg(F.bitmap_count(F.bitmap_construct_agg(F.when(F.col("value").isNotNull(), F.bitmap_bit_position("value")))).alias("n")))
+        counts.append(for_every_name(maps.groupBy("name").agg(F.sum("n").alias("distinct")), whole, "distinct"))
+    if others := [c for c in cols if c not in whole]:
+        row = df.agg(*[F.count_distinct(c).cast("long").alias(c) for c in others])
+        counts.append(row.unpivot([], others, "name", "distinct"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def approx_distinct(df: DataFrame, cols: list[str], log_size: int = 14) -> DataFrame:

@@ -16,17 +16,13 @@ from pyspark.sql import functions as F
 from lakhwise.config import ROW_ID
 from lakhwise.functions.stats import pair_count, pearson, sample_std, unbiased_skewness
 from lakhwise.operators.joins import salted_join
-from lakhwise.operators.profile import long_values
-from lakhwise.operators.quantiles import for_every_name, grouped_quantiles
+from lakhwise.operators.profile import value_summary
+from lakhwise.operators.quantiles import grouped_quantiles
 
 
 def center_and_spread(df: DataFrame, cols: list[str]) -> DataFrame:
     """(name, n, mean, median, std) per column over non-null values."""
-    lv = long_values(df, cols)
-    q = grouped_quantiles(lv, ["name"], "value", [0.5]).select("name", F.col("q")[0].alias("median"))
-    out = lv.groupBy("name").agg(F.count("value").cast("long").alias("n"), F.avg("value").alias("mean"),
-                                 sample_std("value").alias("std")).join(q, "name", "left")
-    return for_every_name(out, cols, "n").select("name", "n", "mean", "median", "std")
+    return value_summary(df, cols, [0.5]).select("name", F.col("count").alias("n"), "mean", F.col("q")[0].alias("median"), "std")
 
 
 def skewness(df: DataFrame, col: str) -> DataFrame:

@@ -261,3 +261,9 @@ def test_cleaning_report_without_any_price(spark, small_dir, tmp_path):
     raw = spark.read.parquet(f"{small_dir}/car_listings.parquet")
     raw.withColumn("Selling_Price", F.lit(None).cast("double")).write.parquet(f"{tmp_path}/car_listings.parquet")
     assert listing_jobs.clean_listings_report(spark, str(tmp_path)).first()["target_preserved"] is False
+
+
+def test_distinct_whole_numbers_on_both_sides_of_a_map_border(spark):
+    values = [0, -1, -1, -32768, -32767, 32768, 32767, 2 ** 62, None]
+    df = spark.createDataFrame([(v, None, str(v)) for v in values], "a long, b int, c string")
+    assert {r["name"]: r["distinct"] for r in profile.distinct_count(df).collect()} == {"a": 7, "b": 0, "c": 8}
