@@ -64,6 +64,20 @@ def test_url_rules_and_parts(spark):
     got = url_filter.judge_urls(urls, rules, url_filter.train_url_filter(url_filter.with_host_and_path(urls).withColumn("blocked", F.lit(None).cast("boolean")))).collect()
     assert [(r.url, r.host, r.path, r.rule) for r in got] == cases
     assert {r.verdict for r in got} <= {"allow", "block"}
+    ruled = {"example.org/es/": "block", "example.org/en/1": "block", "org/": "allow", "com/fr/": "allow"}
+    assert {r.rule: r.verdict for r in got if r.rule} == ruled
+
+
+def test_found_benchmark_items_have_the_digest_of_their_sorted_ids(spark, documents, tmp_path):
+    words = lambda start: " ".join(f"w{i}" for i in range(start, start + 12))
+    items = [(10, words(0)), (9, words(50)), (8, "only three words"), (7, words(90)), (None, words(0)), (6, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(1, f"x {words(0).upper()} y {words(50)}"), (2, "see only three words here"), (3, "nothing"), (4, None)]
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    digest = lambda ids: hashlib.sha256(ids.encode()).hexdigest()
+    got = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in jobs.find_benchmark_text(spark, str(tmp_path)).collect()}
+    assert got == {1: (26, 24, 2, digest("10,9"), True), 2: (5, 3, 1, digest("8"), True),
+                   3: (1, 0, 0, digest(""), False), 4: (0, 0, 0, digest(""), False)}
 
 
 def test_url_trees_learn_from_labels(spark):
