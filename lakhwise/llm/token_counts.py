@@ -2,11 +2,13 @@
 
 A text's pre-tokens are merged in batches: their symbols lie end to end in one array, and
 each round merges, in every pre-token at once, the pair with the lowest rank. What is left
-when no pair can merge is counted. Counts of frequent pre-tokens are remembered.
+when no pair can merge is counted. Counts of frequent pre-tokens are remembered. In very long
+pre-tokens (text without spaces) a round only touches the merged places and their neighbours.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -26,6 +28,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Pre-tokens whose counts a task remembers, and characters that it splits at a time.
 REMEMBERED = 500_000
 PIECE_CHARS = 1 << 20
+#: Pre-tokens of more bytes keep their pairs' ranks between rounds.
+LONG_BYTES = 256
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -99,8 +103,7 @@ class Vocabulary:
             # Of touching equal pairs (as in "aaaa"), every second one merges, from the left.
             fresh = np.ones(len(at), bool)
             fresh[1:] = at[1:] != at[:-1] + 1
-            index = np.arange(len(at))
-            at = at[(index - np.maximum.accumulate(np.where(fresh, index, 0))) % 2 == 0]
+            at = at[_every_second(fresh)]
             symbols[at] = self.results[ranks[at]]
             stay = np.ones(len(symbols), bool)
             stay[at + 1] = False
@@ -111,6 +114,54 @@ class Vocabulary:
             live, lengths = live[going], counts[going]
         return out
 
+    def merged_lengths_of_long(self, tokens: list[bytes]) -> np.ndarray:
+        """The same for long pre-tokens. All places of the lowest rank merge together; then only
+        the pairs that a merge changed are looked up again, so no round reads a whole pre-token."""
+        border = np.array([self.size - 1])  # an id that merges with nothing
+        symbols = np.concatenate([border, *(part for t in tokens for part in (self.byte_ids[np.frombuffer(t, np.uint8)], border))])
+        left, right = np.arange(-1, len(symbols) - 1), np.arange(1, len(symbols) + 1)
+        ranks, stay = np.full(len(symbols), _NEVER), np.ones(len(symbols), np.int64)
+        waiting: dict[int, list[np.ndarray]] = {}
+        lowest: list[int] = []
+
+        def look_up(at: np.ndarray) -> None:
+            ranks[at] = found = self.pair_ranks(symbols[at], symbols[right[at]])
+            at, found = at[found != _NEVER], found[found != _NEVER]
+            order = np.argsort(found, kind="stable")
+            at, found = at[order], found[order]
+            begin = np.flatnonzero(np.diff(found, prepend=-1)).tolist()
+            for rank, a, b in zip(found[begin].tolist(), begin, [*begin[1:], len(at)]):
+                if rank not in waiting:
+                    waiting[rank] = []
+                    heapq.heappush(lowest, rank)
+                waiting[rank].append(at[a:b])
+
+        look_up(np.arange(len(symbols) - 1))
+        while lowest:
+            rank = heapq.heappop(lowest)
+            at = np.unique(np.concatenate(waiting.pop(rank)))
+            at = at[ranks[at] == rank]
+            if not len(at):
+                continue
+            at = at[_every_second(np.append(True, right[at[:-1]] != at[1:]))]
+            gone = right[at]
+            symbols[at] = self.results[rank]
+            ranks[gone], stay[gone] = _NEVER, 0
+            right[at] = right[gone]
+            left[right[at]] = at
+            look_up(np.concatenate([left[at], at]))
+        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        return np.add.reduceat(stay, np.cumsum(lengths + 1) - lengths) - 1
+
+    def token_lengths(self, tokens: list[bytes]) -> np.ndarray:
+        """Number of symbols that each pre-token ends up with, whatever its length."""
+        long = np.fromiter((len(t) > LONG_BYTES for t in tokens), bool, len(tokens))
+        out = np.empty(len(tokens), np.int64)
+        out[~long] = self.merged_lengths([t for t in tokens if len(t) <= LONG_BYTES])
+        if long.any():
+            out[long] = self.merged_lengths_of_long([t for t in tokens if len(t) > LONG_BYTES])
+        return out
+
     def count(self, texts: list[str], known: dict[str, int]) -> list[int]:
         """Tokens of each text; ``known`` remembers pre-tokens between calls."""
         totals = [0] * len(texts)
@@ -118,7 +169,7 @@ class Vocabulary:
 
         def settle() -> None:
             new = list({t for _, tokens in batch for t in tokens if t not in known})
-            known.update(zip(new, self.merged_lengths([t.encode() for t in new]).tolist()))
+            known.update(zip(new, self.token_lengths([t.encode() for t in new]).tolist()))
             for i, tokens in batch:
                 totals[i] += sum(map(known.__getitem__, tokens))
             batch.clear()
@@ -141,6 +192,12 @@ class Vocabulary:
         return totals
 
 
+def _every_second(fresh: np.ndarray) -> np.ndarray:
+    """The first, third, fifth ... entry of each series; ``fresh`` marks where one starts."""
+    index = np.arange(len(fresh))
+    return (index - np.maximum.accumulate(np.where(fresh, index, 0))) % 2 == 0
+
+
 def pieces(text: str, most: int = PIECE_CHARS) -> Iterator[str]:
     """Cut a long text before single spaces between words, where no pre-token spans."""
     begin = 0
@@ -164,7 +221,8 @@ def token_counts(docs: DataFrame, vocabulary_path: str, limit: int = 1024,
 
     ``vocabulary_path`` names a ``tokenizer.json`` on the machine that plans the job; its
     content travels with the tasks. The strings of special tokens count as those tokens. A
-    null or empty text has 0 tokens; repeated rows are counted alike.
+    null or empty text has 0 tokens; repeated rows are counted alike; no rows give none. Texts of
+    megabytes are counted in pieces cut at spaces.
     """
     with open(vocabulary_path, "rb") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
