@@ -6,8 +6,10 @@ the same payload are stored once; the others become revisit records that point t
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,6 +32,8 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 @dataclass
 class Record:
+    """``headers`` have lower-case names."""
+
     headers: dict[str, str]
     block: bytes
 
@@ -42,6 +46,29 @@ def record_bytes(headers: dict[str, str], block: bytes) -> bytes:
     return packer.compress(content) + packer.flush()
 
 
+def header_fields(lines: bytes) -> dict[str, str]:
+    """Fields by lower-case name. A line that starts with white space continues the one before."""
+    joined = re.sub(rb"\r\n[ \t]+", b" ", lines).decode(errors="replace")
+    fields = (line.partition(":") for line in joined.split("\r\n") if ":" in line)
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
+
+
+def parse_digest(label: str | None) -> tuple[str, str] | None:
+    """Algorithm and lower-case hex digits of a ``sha1:...`` label, which may be in base 32 or hex;
+    None if it is missing or of an unknown algorithm."""
+    algorithm, _, value = (label or "").partition(":")
+    algorithm = algorithm.strip().lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return None
+    value = value.strip()
+    if len(value) != 2 * hashlib.new(algorithm).digest_size:
+        try:
+            value = base64.b32decode(value.upper() + "=" * (-len(value) % 8)).hex()
+        except ValueError:
+            pass  # neither form: it will equal no digest
+    return algorithm, value.lower()
+
+
 def read_records(stream) -> Iterator[Record]:
     """Every record of an open archive, in order, holding one record at a time."""
     data = stream.read(READ_BYTES)
@@ -55,9 +82,9 @@ def read_records(stream) -> Iterator[Record]:
         data = data or stream.read(READ_BYTES)
         content = b"".join(parts)
         head, _, rest = content.partition(b"\r\n\r\n")
-        version, *lines = head.decode().split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines)
-        length = int(headers.get("Content-Length", -1))
+        version, _, lines = head.partition(b"\r\n")
+        version, headers = version.decode(errors="replace"), header_fields(lines)
+        length = int(headers.get("content-length", -1))
         if not version.startswith("WARC/") or length < 0 or rest[length:] != b"\r\n\r\n":
             raise ValueError("the record's length does not match its content")
         yield Record(headers, rest[:length])
@@ -117,12 +144,16 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 def read_archives(paths: DataFrame, with_payload: bool = False) -> DataFrame:
     """One row per response or revisit record of the archives in column ``path``.
 
-    ``page_id`` and ``refers_to`` come from the record's headers, ``payload_bytes`` and
-    ``payload_digest`` describe the full payload, and ``digest_ok`` tells whether a stored
-    payload has the length and digest that its headers claim. ``payload`` is null for a revisit. A damaged
-    archive raises an error.
+    ``record_id`` and ``refers_to_record`` are the record ids in the headers; ``page_id`` and
+    ``refers_to`` are the page ids in them, null in archives that others wrote.
+    ``payload_bytes`` and ``payload_digest`` (SHA-256) describe the full payload; for a revisit
+    they are what its headers say, or null. ``digest_ok`` tells whether a stored payload has the
+    length and the digest (MD5, SHA-1, SHA-256 or SHA-512) that its headers claim, and is null
+    if they name no digest. ``payload`` is null for a revisit. Other kinds of records are passed
+    over; a damaged archive raises an error; no paths give no rows. One record at a time is held.
     """
-    kind = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, digest_ok boolean"
+    kind = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
+            "digest_ok boolean, record_id string, refers_to_record string")
     names = [c.split()[0] for c in kind.split(", ")] + ["payload"] * with_payload
 
     def rows(path: str) -> Iterator[tuple]:
@@ -130,18 +161,29 @@ def read_archives(paths: DataFrame, with_payload: bool = False) -> DataFrame:
         with files.open_input_stream(name, compression=None) as stream:
             for record in read_records(stream):
                 head = record.headers
-                if head["WARC-Type"] not in ("response", "revisit"):
+                record_type = head.get("warc-type", "").lower()
+                if record_type not in ("response", "revisit"):
                     continue
-                http, _, payload = record.block.partition(b"\r\n\r\n")
-                length = int(dict(x.split(b": ", 1) for x in http.split(b"\r\n")[1:])[b"Content-Length"])
-                digest, revisit = head["WARC-Payload-Digest"].removeprefix("sha256:"), head["WARC-Type"] == "revisit"
-                ok = revisit or len(payload) == length and hashlib.sha256(payload).hexdigest() == digest
-                yield (_page(head["WARC-Record-ID"]), head.get("WARC-Target-URI"), head["WARC-Type"],
-                       _page(head.get("WARC-Refers-To")), length, digest, ok,
-                       *([None if revisit else payload] * with_payload))
+                http, payload = {}, record.block
+                if head.get("content-type", "").lower().startswith("application/http"):
+                    status, _, payload = record.block.partition(b"\r\n\r\n")
+                    http = header_fields(status)
+                length = int(http["content-length"]) if http.get("content-length", "").isdigit() else None
+                claimed = parse_digest(head.get("warc-payload-digest"))
+                if record_type == "revisit":
+                    payload, ok = None, True
+                    digest = claimed[1] if claimed and claimed[0] == "sha256" else None
+                else:
+                    whole = length in (None, len(payload)) or "transfer-encoding" in http
+                    ok = whole and hashlib.new(claimed[0], payload).hexdigest() == claimed[1] if claimed else None
+                    length, digest = len(payload), hashlib.sha256(payload).hexdigest()
+                own, other = head.get("warc-record-id"), head.get("warc-refers-to")
+                yield (_page(own), head.get("warc-target-uri"), record_type, _page(other), length, digest, ok, own, other,
+                       *([payload] * with_payload))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.binary()]
+        types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.string(), pa.string(),
+                 pa.binary()]
         pack = lambda held: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
         for batch in batches:
             for path in batch.column(0).to_pylist():
@@ -161,5 +203,5 @@ def read_archives(paths: DataFrame, with_payload: bool = False) -> DataFrame:
 
 
 def _page(uri: str | None) -> int | None:
-    number = (uri or "").strip("<>").removeprefix(_PAGE)
-    return int(number) if number else None
+    number = re.fullmatch(rf"<?{_PAGE}(-?\d+)>?", uri or "")
+    return int(number[1]) if number else None
