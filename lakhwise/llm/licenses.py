@@ -3,8 +3,8 @@
 zstandard can take a text as a dictionary. A passage that repeats a licence's wording then
 shrinks far more with that licence as dictionary than without. The licences that save
 bytes are compared with the passage word by word, the largest savings first. Short notices,
-such as "licensed under CC BY-NC 4.0", have too many forms for one text each: they are known
-by a usual opening and one of the licence's names right after it.
+such as "licensed under CC BY-NC 4.0", go the same way: where one may start, a template is made
+of its opening and each name whose words follow, ranked by the bytes it saves, and compared.
 """
 
 from __future__ import annotations
@@ -80,12 +80,14 @@ CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-
                     "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 CREATIVE_COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
-OPENING = (r"(?:(?:licen[sc]ed?|released|distributed|published|available) under(?: the terms(?: and conditions)? of)?"
-           r"|licen[sc]e(?: identifier)?)(?: the| an?)?")
+#: Openings of short notices, and words that may stand between them and the name.
+OPENINGS = (*(f"{verb} under" for verb in ("licensed", "licenced", "license", "licence", "released", "distributed", "published", "available")),
+            "license identifier", "licence identifier", "license", "licence")
+FILLERS = frozenset("a an and conditions of terms the".split())
 
 
-def short_names() -> dict[str, str]:
-    """The licence of every name, in lower-case words."""
+def short_names() -> dict[str, tuple[str, str]]:
+    """The licence of every name in lower-case words, and the name as it is written."""
     names = [(name, license_id) for license_id, own in NAMES.items() for name in own]
     for short, kind, version in GNU:
         license_id = f"{short}-{version if '.' in version else version + '.0'}"
@@ -97,7 +99,7 @@ def short_names() -> dict[str, str]:
         names += [(f"{name} {version}{end}", f"CC-{short}-{version}") for version, scope in CREATIVE_COMMONS_VERSIONS.items()
                   for name in (f"CC {short}", f"Creative Commons {short}", f"Creative Commons {long}")
                   for end in ("", " License", f" {scope}", f" {scope} License")]
-    return {" ".join(_WORD.findall(name.lower())): license_id for name, license_id in names}
+    return {" ".join(_WORD.findall(name.lower())): (license_id, name) for name, license_id in names}
 
 
 @dataclass
@@ -120,8 +122,9 @@ class Scanner:
         self.plain = zstandard.ZstdCompressor(level=3)
         self.primed = [self._primed(w) for w in self.words]
         self.names = short_names()
-        longest_first = sorted(self.names, key=len, reverse=True)
-        self.short = re.compile(rf"{OPENING} ({'|'.join(longest_first)})(?= |$)")
+        self.names_from: dict[str, list[list[str]]] = {}
+        for name in self.names:
+            self.names_from.setdefault(name.split()[0], []).append(name.split())
 
     @staticmethod
     def _primed(words: list[str]) -> zstandard.ZstdCompressor:
@@ -142,9 +145,35 @@ class Scanner:
             return None
         return begin, begin + len(passage), [f"{' '.join(own[a:b])} -> {' '.join(passage[c:d])}" for _, a, b, c, d in changes]
 
+    def _short(self, words: list[str], written: list[str]) -> tuple[int, str, int, list[str]] | None:
+        """Bytes saved, licence, length and added words of the short notice that ``words`` begin with.
+        ``written`` are the same words in their own case."""
+        openings = [o.split() for o in OPENINGS if words[:o.count(" ") + 1] == o.split()]
+        if not openings:
+            return None
+        present = set(words)
+        named = [n for w in sorted(present) for n in self.names_from.get(w, ()) if present.issuperset(n)]
+        if not named:
+            return None
+        block = " ".join(words).encode()
+        size = len(self.plain.compress(block))
+        saved = [(size - len(self._primed(o + n).compress(block)), o, n) for o in openings for n in named]
+        for less, opening, name in sorted((s for s in saved if s[0] > 0), key=lambda s: (-s[0], -len(s[2]), s[1:])):
+            begin = len(opening)
+            while begin < len(words) and words[begin] in FILLERS:
+                begin += 1
+            end = begin + len(name)
+            license_id, usual = self.names[" ".join(name)]
+            # A name of one word is also a word of some language ("mit"), unless written as the name.
+            if words[begin:end] == name and (len(name) > 1 or written[begin] == usual):
+                added = " ".join(words[len(opening):begin])
+                return less, license_id, end, [f" -> {added}"] if added else []
+        return None
+
     def scan(self, text: str) -> list[Notice]:
         """All notices of a text, in order; places count words."""
-        words = _WORD.findall(text.lower())
+        written = _WORD.findall(text)
+        words = [w.lower() for w in written]
         found, done = [], 0
         for mark in [i for i, w in enumerate(words) if any(m in w for m in MARKS)]:
             if mark < done:
@@ -153,22 +182,19 @@ class Scanner:
             near = words[low:mark + self.longest]
             present = set(near)
             possible = [k for k, key in enumerate(self.keys) if key <= present]
-            short = self.short.match(" ".join(words[mark:mark + SHORT_WORDS]))
-            if not possible and not short:
-                continue
-            block = " ".join(near).encode()
-            size = len(self.plain.compress(block))
-            saved = {k: size - len(self.primed[k].compress(block)) for k in possible}
             hits = []
-            for k in sorted((k for k, n in saved.items() if n > 0), key=lambda k: (-saved[k], k)):
-                if hit := self._compare(k, near, mark - low):
-                    hits.append((len(hit[2]), -saved[k], self.templates[k].license_id, low + hit[0], low + hit[1], hit[2]))
-                    if not hit[2]:
-                        break  # the very wording
-            if short and not (hits and not hits[-1][-1]):
-                own = short[0].split()
-                less = size - len(self._primed(own).compress(block))
-                hits.append((0, -less, self.names[short[1]], mark, mark + len(own), []))
+            if possible:
+                block = " ".join(near).encode()
+                size = len(self.plain.compress(block))
+                saved = {k: size - len(self.primed[k].compress(block)) for k in possible}
+                for k in sorted((k for k, n in saved.items() if n > 0), key=lambda k: (-saved[k], k)):
+                    if hit := self._compare(k, near, mark - low):
+                        hits.append((len(hit[2]), -saved[k], self.templates[k].license_id, low + hit[0], low + hit[1], hit[2]))
+                        if not hit[2]:
+                            break  # the very wording
+            if not (hits and not hits[-1][-1]):
+                if short := self._short(words[mark:mark + SHORT_WORDS], written[mark:mark + SHORT_WORDS]):
+                    hits.append((0, -short[0], short[1], mark, mark + short[2], short[3]))
             if hits:
                 _, less, license_id, begin, end, differences = min(hits)
                 found.append(Notice(license_id, begin, end, -less, differences))
@@ -181,7 +207,8 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
     """One row per licence notice: ``doc_id``, ``license_id``, its first word and the one after
     its last, ``saved_bytes`` and the ``differences`` from the known wording.
 
-    Texts that are null, empty or without a notice have no rows; repeated rows each have theirs.
+    Texts that are null, empty or without a notice have no rows; repeated rows each have theirs;
+    no texts give none. A text of megabytes is held as its list of words.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates)

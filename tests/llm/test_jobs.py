@@ -1,9 +1,12 @@
 """The jobs over whole tables, against the libraries and plain definitions they stand for."""
 
+import base64
+import gzip
 import hashlib
 import io
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +42,19 @@ def test_token_counts_of_odd_texts(documents):
     assert sum(len(vocabulary.pattern.findall(p)) for p in parts) == len(vocabulary.pattern.findall(long))
 
 
+def test_token_counts_of_text_without_spaces(documents):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY)
+    rng = random.Random(4)
+    letters = lambda some, n: "".join(rng.choice(some) for _ in range(n))
+    texts = [letters("abcdefghijklmnopqrstuvwxyz", 300_000), "a" * 100_001, "日本語のテキスト処理" * 3000, "x " + "the" * 999 + " y",
+             letters("etaoin", 257), letters("ab", 2000) + " " + letters("ab", 3000), "é" * 500]
+    want = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    got = {r.doc_id: r.n_tokens for r in token_counts(documents([*enumerate(texts)]), path).collect()}
+    assert got == dict(enumerate(want))
+    assert token_counts(documents([(1, "x")]).limit(0), path).count() == 0
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     base = small_dir.replace("sf0.001", "sf0.01")
     truth = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang", "text")
@@ -106,6 +122,30 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(pages.limit(0), f"file://{tmp_path}/e")).count() == 0
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    # Made-up records in the forms that crawlers write: lower-case names, folded fields, base-32 SHA-1.
+    body = b"<html>hello</html>"
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n"
+    ids = [f"<urn:uuid:{n}>" for n in ("1f0", "2f0", "3f0", "4f0", "5f0")]
+
+    def record(kind: str, record_id: str, block: bytes, more: str = "") -> bytes:
+        return gzip.compress(f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: {record_id}\r\n{more}content-length: {len(block)}\r\n\r\n".encode()
+                             + block + b"\r\n\r\n")
+
+    page = "Content-Type: application/http;\r\n msgtype=response\r\nWARC-Target-URI: http://a/\r\n"
+    (tmp_path / "other.warc.gz").write_bytes(
+        record("warcinfo", ids[0], b"software: x\r\n") + record("response", ids[1], http + body, f"{page}WARC-Payload-Digest: sha1:{sha1}\r\n")
+        + record("revisit", ids[2], http, f"{page}WARC-Payload-Digest: sha1:{sha1}\r\nWARC-Refers-To: {ids[1]}\r\n")
+        + record("response", ids[3], http + b"changed", f"{page}WARC-Payload-Digest: sha1:{sha1}\r\n")
+        + record("response", ids[4], b"a 1.2.3.4", "Content-Type: text/dns\r\n"))
+    paths = spark.createDataFrame([(f"file://{tmp_path}/other.warc.gz",)], "path string")
+    got = [(r.record_id, r.record_type, r.refers_to_record, r.digest_ok, r.payload and bytes(r.payload), r.payload_bytes, r.page_id)
+           for r in warc.read_archives(paths, with_payload=True).collect()]
+    assert got == [(ids[1], "response", None, True, body, len(body), None), (ids[2], "revisit", ids[1], True, None, None, None),
+                   (ids[3], "response", None, False, b"changed", 7, None), (ids[4], "response", None, None, b"a 1.2.3.4", 9, None)]
+
+
 def test_damaged_archives_are_noticed():
     record = warc.record_bytes({"WARC-Type": "response"}, b"block")
     assert [r.block for r in warc.read_records(io.BytesIO(record * 3))] == [b"block"] * 3
@@ -137,6 +177,34 @@ def test_short_license_notices_in_usual_forms(documents):
     assert got == {i: name for i, name in enumerate(notices.values()) if name}
 
 
+def test_short_license_notices_equal_a_search_for_every_name(documents):
+    rng = random.Random(3)
+    names = licenses.short_names()
+    openings = ["Licensed under the", "License:", "Released under", "It is available under the terms of the", "We like the", "licensed with"]
+    texts = [f"Some words. {rng.choice(openings)} {written}. Other words follow." for _, written in names.values()]
+    texts += ["Wir haben eine License mit Support gekauft.", "License: MIT", "Licensed under CC BY.", "licence"]
+
+    def search(text: str) -> set[str]:
+        """The longest name right after an opening, trying each name at each place."""
+        words = re.findall(r"[^\W_]+", text)
+        low, found = [w.lower() for w in words], []
+        for opening in map(str.split, licenses.OPENINGS):
+            for i in range(len(words)):
+                j = i + len(opening)
+                if low[i:j] == opening:
+                    while j < len(low) and low[j] in licenses.FILLERS:
+                        j += 1
+                    found += [(len(n.split()), license_id) for n, (license_id, usual) in names.items()
+                              if low[j:j + len(n.split())] == n.split() and (" " in n or words[j] == usual)]
+        return {max(found)[1]} if found else set()
+
+    got = {i: set() for i in range(len(texts))}
+    for r in licenses.scan_licenses(documents([*enumerate(texts)])).collect():
+        got[r.doc_id].add(r.license_id)
+    assert got == {i: search(t) for i, t in enumerate(texts)} and sum(map(bool, got.values())) > 300
+    assert licenses.scan_licenses(documents([(1, "x")]).limit(0)).count() == 0
+
+
 def test_shortages_go_to_siblings_first():
     supply = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000, ("b", "y"): 1000}
     weights = [{"a": .5, "b": .5}, {"x": .5, "y": .5}]
