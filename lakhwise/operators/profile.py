@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakhwise.config import ROW_ID
-from lakhwise.operators.quantiles import for_every_name
+from lakhwise.operators.quantiles import for_every_name, quantiles_of_counts
+from lakhwise.session import written
 
 
 def is_numeric_type(dt: T.DataType) -> bool:
@@ -71,13 +72,13 @@ def value_summary(df: DataFrame, cols: list[str], probs: list[float]) -> DataFra
 
     Every figure follows from how often each value occurs, so the rows are read and shuffled once.
     """
-    counts = (long_values(df, cols).filter(F.col("value").isNotNull())
-              .groupBy("name", "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = written(long_values(df, cols).filter(F.col("value").isNotNull())
+                     .groupBy("name", "value").agg(F.count(F.lit(1)).alias("n")), "value-counts")
     total = F.sum("n")
     stats = counts.groupBy("name").agg(
         total.alias("count"), (F.sum(F.col("n") * F.col("value")) / total).alias("mean"),
-        F.min("value").alias("min"), F.percentile("value", probs, F.col("n")).alias("q"), F.max("value").alias("max"))
-    # One row per column. The counts are not made again: both uses share their shuffle.
+        F.min("value").alias("min"), F.max("value").alias("max")).join(quantiles_of_counts(counts, ["name"], probs), "name")
+    # One row per column.
     apart = F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("apart")
     spread = counts.join(F.broadcast(stats.select("name", "mean")), "name").groupBy("name").agg(apart)
     std = F.when(F.col("count") > 1, F.when(F.col("min") == F.col("max"), 0.0).otherwise(F.sqrt(F.col("apart") / (F.col("count") - 1))))
