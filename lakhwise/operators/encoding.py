@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakhwise.operators.joins import salted_join
 from lakhwise.operators.profile import long_values
 from lakhwise.operators.running import running_totals
 
@@ -21,10 +20,11 @@ def label_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
     return running_totals(labels, ["name"], ["label"], ["code"]).withColumn("code", F.col("code") - 1)
 
 
-def encode_labels(df: DataFrame, cols: list[str], dictionary: DataFrame, id_col: str) -> DataFrame:
-    """``df`` with each of ``cols`` replaced by its label's code."""
+def encode_labels(df: DataFrame, cols: list[str], dictionary: DataFrame) -> DataFrame:
+    """``df`` with each of ``cols`` replaced by its label's code.
+
+    The dictionary is never repeated: a column may have millions of labels."""
     for c in cols:
         codes = dictionary.filter(F.col("name") == c).select(F.col("label").alias(c), F.col("code").alias("__code"))
-        joined = salted_join(df, codes, [c], salt_from=id_col, how="left")
-        df = joined.withColumn(c, F.coalesce("__code", F.lit(UNKNOWN).cast("long"))).drop("__code").select(*df.columns)
+        df = df.join(codes, c, "left").withColumn(c, F.coalesce("__code", F.lit(UNKNOWN).cast("long"))).drop("__code").select(*df.columns)
     return df

@@ -10,6 +10,7 @@ from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
 from lakhwise.functions.split import is_test
 from lakhwise.functions.stats import without_nan
 from lakhwise.operators import tuning
+from lakhwise.operators.encoding import encode_labels
 from lakhwise.operators.products import smallest_least_squares, summed_products
 from lakhwise.operators.running import running_totals, totals_up_to
 from lakhwise.plans import model_jobs, pipeline_jobs
@@ -32,6 +33,15 @@ def test_totals_up_to_a_value_with_and_without_it(spark):
     assert {tuple(r)[:3]: r["n"] for r in got.select("key", "value", "inclusive", "n").collect()} == dict(zip(asked, [0, 5, 12, 12, 0]))
 
 
+def test_label_codes_join_without_copies_of_the_dictionary(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "x"), (4, "b")], "id long, Fuel_Type string")
+    codes = spark.createDataFrame([("Fuel_Type", "a", 0), ("Fuel_Type", "b", 1), ("Car_Name", "x", 0)], "name string, label string, code long")
+    got = encode_labels(rows, ["Fuel_Type"], codes)
+    assert {tuple(r) for r in got.collect()} == {(1, 0), (2, -1), (3, -1), (4, 1)}
+    got.explain()
+    assert "salt" not in capsys.readouterr().out
+
+
 def test_smallest_solution_of_collinear_inputs():
     rng = np.random.default_rng(5)
     x = rng.random((50, 3)) * [1, 1e5, 1]
