@@ -4,6 +4,8 @@ The large side gets a salt from a hash of a per-row column (deterministic, so a
 retried task sees the same salt); the small side, one row per key, is repeated
 once per salt value. Rows of a hot key then spread over ``salts`` tasks, whatever
 join strategy the planner picks, and the small side grows only ``salts``-fold.
+Where the small side may have about as many rows as the large one, a plain join is
+better: Spark splits its skewed partitions without repeating any row.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ def salted_join(large: DataFrame, small: DataFrame, on: list[str] | list[Column]
     'left' (the large side is kept whole).
     """
     big = large.withColumn("__salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts)).cast("int"))
-    rep = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # Not exploded: Spark takes an exploded table to be as small as before and may broadcast all its copies.
+    rep = small.crossJoin(F.broadcast(small.sparkSession.range(salts).select(F.col("id").cast("int").alias("__salt"))))
     if all(isinstance(c, str) for c in on):
         return big.join(rep, [*on, "__salt"], how).drop("__salt")
     cond = [*on, big["__salt"] == rep["__salt"]]

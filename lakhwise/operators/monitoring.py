@@ -85,7 +85,8 @@ def comparable_listings(requests: DataFrame, ft: DataFrame, margin: float = 0.1)
     part = lambda c: F.sum(F.when(F.col("inclusive"), F.col(c)).otherwise(-F.col(c)))
     found = totals_up_to(points, cells, COMPARED, ["n", "price"]).groupBy(*COMPARED, "Present_Price").agg(
         part("n").alias("comparables"), part("price").cast("double").alias("total"))
-    return salted_join(asked, found, [*COMPARED, "Present_Price"], salt_from="request_id", how="left").select(
+    # Nearly every request may ask for something else, so ``found`` is not repeated for hot keys.
+    return asked.join(found, [*COMPARED, "Present_Price"], "left").select(
         "request_id", F.coalesce("comparables", F.lit(0)).cast("long").alias("comparables"),
         F.when(F.col("comparables") > 0, F.col("total") / F.col("comparables")).alias("average_price"), "asking_price")
 

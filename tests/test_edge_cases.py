@@ -217,6 +217,19 @@ def test_salted_join_matches_plain_join_with_a_hot_key(spark):
         assert got == want
 
 
+def test_salted_join_does_not_broadcast_all_copies_of_a_table(spark, capsys):
+    from lakhwise.operators.joins import salted_join
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")  # the table has 48 KB, its copies 1.5 MB
+    try:
+        big = spark.range(5000).select(F.col("id").alias("pred_id"), (F.col("id") % 2000).alias("run_id"))
+        small = spark.range(2000).select(F.col("id").alias("run_id"), (F.col("id") * 1.5).alias("mae"))
+        salted_join(big, small, ["run_id"], salt_from="pred_id", how="left").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_duplicate_rows_with_one_dominant_group(spark):
     rows = [(i, "same", 1.0) for i in range(1, 500)] + [(1000 + i, f"u{i}", float(i)) for i in range(50)]
     rows += [(2000, None, None), (2001, None, None)]

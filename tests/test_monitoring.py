@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from lakhwise.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
 from lakhwise.functions.split import is_test
 from lakhwise.functions.stats import without_nan
-from lakhwise.operators import tuning
+from lakhwise.operators import monitoring, tuning
 from lakhwise.operators.encoding import encode_labels
 from lakhwise.operators.products import smallest_least_squares, summed_products
 from lakhwise.operators.running import running_totals, totals_up_to
 from lakhwise.plans import model_jobs, pipeline_jobs
 from lakhwise.plans.common import features
 from lakhwise.session import result_path
+from lakhwise.sources.tables import read_table
 
 
 def test_running_totals_of_a_dominant_key(spark):
@@ -42,6 +43,12 @@ def test_label_codes_join_without_copies_of_the_dictionary(spark, capsys):
     assert "salt" not in capsys.readouterr().out
 
 
+def test_comparable_prices_join_without_copies(spark, small_dir, capsys):
+    requests = read_table(spark, small_dir, "score_requests")
+    monitoring.comparable_listings(requests, features(spark, small_dir)).explain()
+    assert "salt" not in capsys.readouterr().out
+
+
 def test_smallest_solution_of_collinear_inputs():
     rng = np.random.default_rng(5)
     x = rng.random((50, 3)) * [1, 1e5, 1]
