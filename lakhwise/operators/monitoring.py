@@ -3,6 +3,8 @@ moved, and what comparable listings ask."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,17 +40,28 @@ def price_band_coverage(log: DataFrame, runs: DataFrame) -> DataFrame:
         F.min(F.when(10 * F.col("rank") >= 9 * size, F.col("error"))).alias("width_90"))
 
 
+def _wanted_errors(counts: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+    """The errors at the ``wanted`` places of a run's part of one range; a place counts only earlier months."""
+    counts = counts.sort_values(["run_id", "error"])
+    runs, errors, months, n = (counts[c].to_numpy() for c in ("run_id", "error", "month", "n"))
+    starts, ends = (np.searchsorted(runs, wanted["run"], side) for side in ("left", "right"))
+    width = [errors[start + np.searchsorted(np.cumsum(np.where(months[start:end] < until, n[start:end], 0)), place)]
+             for start, end, until, place in zip(starts, ends, wanted["until"], wanted["place"])]
+    return pd.DataFrame({"run_id": wanted["run"], "month": wanted["until"], "width": width})
+
+
 def backtest_bands(log: DataFrame) -> DataFrame:
     """Per run and month of its realised prices: the half-width of the 90 % band that all earlier
     months suggest, and how many of the month's own prices it covers.
 
     Errors are counted by value and cut into ranges of their order. From the ranges' sizes follows
-    which one holds each month's wanted error, and only that one is searched.
+    which one holds each month's wanted error, and only that one is searched. The search reads a
+    range once for all months, so no error is repeated for each later month.
     """
     error = F.abs(F.col(ACTUAL) - F.col(PREDICTED)).alias("error")
+    month = (12 * F.year("scored_at") + F.month("scored_at") - 1).alias("month")
     counts = (clean_log(log).filter((F.col(PREDICTED) >= 0) & F.col(ACTUAL).isNotNull())
-              .select("run_id", F.trunc("scored_at", "month").alias("month"), error)
-              .groupBy("run_id", "month", "error").agg(F.count(F.lit(1)).alias("n")))
+              .select("run_id", month, error).groupBy("run_id", "month", "error").agg(F.count(F.lit(1)).alias("n")))
     counts = written(counts.repartitionByRange("run_id", "error").withColumn("range", F.spark_partition_id()), "errors")
     upto = lambda order, *keys: Window.partitionBy("run_id", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     months = counts.groupBy("run_id", "month").agg(F.sum("n").alias("n")).withColumn(
@@ -57,13 +70,13 @@ def backtest_bands(log: DataFrame) -> DataFrame:
     sizes = counts.groupBy("run_id", "range", "month").agg(F.sum("n").alias("held"))
     reached = (sizes.join(wanted, "run_id").filter("month < until").groupBy("run_id", "until", "place", "range")
                .agg(F.sum("held").alias("held")).withColumn("last", F.sum("held").over(upto("range", "until")))
-               .filter("last - held < place and place <= last").selectExpr("run_id", "range", "until", "place - last + held AS place"))
-    widths = (counts.join(reached, ["run_id", "range"]).filter("month < until").groupBy("run_id", "until", "place", "error")
-              .agg(F.sum("n").alias("n")).withColumn("last", F.sum("n").over(upto("error", "until")))
-              .filter("place <= last").groupBy("run_id", F.col("until").alias("month")).agg(F.min("error").alias("width")))
-    covered = salted_join(counts, widths, ["run_id", "month"], salt_from="error").groupBy("run_id", "month", "width").agg(
+               .filter("last - held < place and place <= last").selectExpr("run_id AS run", "range AS part", "until", "place - last + held AS place"))
+    widths = (counts.dropna(subset=["run_id"]).groupBy("range").cogroup(reached.groupBy("part"))
+              .applyInPandas(_wanted_errors, "run_id long, month int, width double"))
+    covered = counts.join(widths, ["run_id", "month"]).groupBy("run_id", "month", "width").agg(
         F.sum(F.when(F.col("error") <= F.col("width"), F.col("n")).otherwise(0)).alias("covered"))
-    return months.join(covered, ["run_id", "month"], "left").select("run_id", "month", "n", "history", "width", "covered")
+    first_day = F.expr("make_date(CAST(month DIV 12 AS INT), month % 12 + 1, 1)").alias("month")
+    return months.join(covered, ["run_id", "month"], "left").select("run_id", first_day, "n", "history", "width", "covered")
 
 
 def comparable_listings(requests: DataFrame, ft: DataFrame, margin: float = 0.1) -> DataFrame:

@@ -49,6 +49,12 @@ def test_comparable_prices_join_without_copies(spark, small_dir, capsys):
     assert "salt" not in capsys.readouterr().out
 
 
+def test_wanted_errors_count_only_earlier_months():
+    counts = pd.DataFrame([(7, 2, 0.5, 3), (7, 1, 0.9, 1), (7, 1, 0.1, 2), (8, 1, 0.2, 9)], columns=["run_id", "month", "error", "n"])
+    wanted = pd.DataFrame([(7, 2, 2), (7, 2, 3), (7, 3, 3), (7, 3, 6), (8, 5, 9)], columns=["run", "until", "place"])
+    assert monitoring._wanted_errors(counts, wanted)["width"].tolist() == [0.1, 0.9, 0.5, 0.9, 0.2]
+
+
 def test_smallest_solution_of_collinear_inputs():
     rng = np.random.default_rng(5)
     x = rng.random((50, 3)) * [1, 1e5, 1]
