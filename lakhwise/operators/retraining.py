@@ -10,6 +10,7 @@ from lakhwise.functions.split import is_test
 from lakhwise.operators.products import (ProductFit, input_labels, medians, modes, score_groups, summed_products,
                                          value_counts)
 from lakhwise.operators.profile import long_values
+from lakhwise.session import written
 
 
 def fit_months(listings: DataFrame) -> list[ProductFit]:
@@ -30,8 +31,9 @@ def fit_months(listings: DataFrame) -> list[ProductFit]:
 def score_splits(listings: DataFrame, seeds: list[int]) -> DataFrame:
     """(``seed``, ``train_rows``, ``test_rows``, ``MAE``, ``RMSE``, ``R2``): the model refitted on the training rows
     of each seed's split and scored on its test rows. ``listings`` has a price in every row."""
-    tests = F.array_compact(F.array(*[F.when(is_test(ROW_ID, s), F.lit(s)) for s in seeds]))
-    rows = listings.withColumn("tests", tests)
+    tests = F.array_remove(F.array(*[F.when(is_test(ROW_ID, s), F.lit(s)).otherwise(0) for s in seeds]), 0)
+    # The hashes of all splits are dear, so they are computed once.
+    rows = written(listings.withColumn("tests", tests), "splits")
 
     def training_counts(cols: list[str], kind: str) -> DataFrame:
         tested = [F.count_if(F.array_contains("tests", s)).alias(f"s{s}") for s in seeds]
@@ -43,7 +45,7 @@ def score_splits(listings: DataFrame, seeds: list[int]) -> DataFrame:
     labels = input_labels(listings)
     median, mode = medians(training_counts(NUMERIC_INPUTS, "double"), "seed"), modes(training_counts(CATEGORICAL_INPUTS, "string"), "seed")
     # Seed 0 stands for all rows; a split's training rows are those without its test rows.
-    products = summed_products(rows.withColumn("seed", F.explode(F.concat(F.array(F.lit(0)), "tests"))), labels, "seed")
+    products = summed_products(rows.withColumn("seed", F.concat(F.array(F.lit(0)), "tests")), labels, "seed")
     fits = [ProductFit.fit(s, products[0] - products.get(s, 0), labels, median.get(s, {}), mode.get(s, {}))
             for s in seeds if 0 in products and s in median]
     return score_groups(rows.withColumn("seed", F.explode("tests")), fits, "seed")

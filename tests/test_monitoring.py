@@ -126,6 +126,17 @@ def test_every_split_is_scored_by_its_own_training_rows(spark, odd_dir):
         assert got[seed]["R2"] == pytest.approx(1 - (error ** 2).sum() / ((test[TARGET] - test[TARGET].mean()) ** 2).sum(), rel=1e-6)
 
 
+def test_products_of_rows_that_belong_to_several_groups(spark, odd_dir):
+    rows = (without_nan(features(spark, odd_dir)).filter(F.col(TARGET).isNotNull())
+            .withColumn("groups", F.expr("filter(array(0, 1, 2), g -> row_id % (g + 1) = 0)")))
+    labels = [("Fuel_Type", "Petrol"), ("Transmission", "Manual")]
+    got = summed_products(rows, labels, "groups")
+    want = summed_products(rows.select("*", F.explode("groups").alias("group")), labels, "group")
+    assert sorted(got) == sorted(want) == [0, 1, 2]
+    for group, products in want.items():
+        assert got[group] == pytest.approx(products, rel=1e-9)
+
+
 def test_linear_folds_equal_least_squares_without_the_fold(spark, odd_dir):
     rows = (features(spark, odd_dir).filter(F.col(TARGET).isNotNull() & ~F.isnan(TARGET) & ~is_test("row_id"))
             .withColumn("fold", tuning.fold_of(3)).cache())
