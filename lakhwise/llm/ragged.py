@@ -1,7 +1,7 @@
 """Whole texts as flat byte arrays, so tasks scan words and lines with NumPy.
 
 An Arrow string column already holds its texts back to back in one buffer. ``slabs``
-cuts that buffer into pieces of a few megabytes (a longer text forms a piece of its
+cuts that buffer into pieces of half a megabyte (a longer text forms a piece of its
 own), and ``runs`` and ``run_hashes`` find and hash all words or lines of a piece at
 once. Memory is bounded by the piece, not by the number of rows.
 """
@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 19
+#: Powers that stay in memory; a longer piece gets its own for as long as it is hashed.
+KEPT_POWERS = 1 << 20
 NEWLINE = 0x0A
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -108,7 +110,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(n: int, base: int) -> np.ndarray:
     step = np.full(n, base, np.uint64)
     step[0] = 1
@@ -130,10 +132,12 @@ def run_hashes(slab: Slab, found: Runs, fold_case: bool) -> np.ndarray:
     base's inverse moves it to position 0.
     """
     base = int(_ODD)
-    size = 1 << max(21, int(len(slab.data)).bit_length())
+    powers, size = _powers, KEPT_POWERS
+    if len(slab.data) > size:
+        powers, size = _powers.__wrapped__, len(slab.data)
     sums = np.zeros(len(slab.data) + 1, np.uint64)
-    np.cumsum(_byte_values(fold_case)[slab.data] * _powers(size, base)[:len(slab.data)], out=sums[1:])
-    inverse = _powers(size, pow(base, -1, 1 << 64))
+    np.cumsum(_byte_values(fold_case)[slab.data] * powers(size, base)[:len(slab.data)], out=sums[1:])
+    inverse = powers(size, pow(base, -1, 1 << 64))
     return mix((sums[found.end] - sums[found.start]) * inverse[found.start])
 
 
