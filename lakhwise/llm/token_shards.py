@@ -32,7 +32,7 @@ from lakhwise.operators.running import running_totals
 
 #: A shard ends with the text that brings it to so many tokens.
 SHARD_TOKENS = 1 << 22
-#: Word parts whose ids a task remembers, and characters that it encodes at a time.
+#: Words whose ids a task remembers, and characters that it encodes at a time.
 REMEMBERED = 800_000
 ENCODED_CHARS = 1 << 20
 MAGIC = b"WVLT\x01"
@@ -46,18 +46,23 @@ _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \n\t\ra-
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
+def _tokenizer(content: str) -> Tokenizer:
+    made = Tokenizer.from_str(content)
+    made.no_truncation()
+    made.no_padding()
+    return made
+
+
 class Encoder:
     """Ids of texts as the ``tokenizers`` library gives them, without added special tokens.
 
-    Where the vocabulary drops white space and encodes every word part by itself, each part
-    is encoded once and remembered.
+    Where the vocabulary drops white space and encodes every word part by itself, each word
+    between white space and each of its parts is encoded once and remembered.
     """
 
     def __init__(self, content: str):
         spec = json.loads(content)
-        self.library = Tokenizer.from_str(content)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.library = _tokenizer(content)
         self.bits = max(1, (self.library.get_vocab_size(with_added_tokens=True) - 1).bit_length())
         steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
         normal = [n["type"] for n in (spec.get("normalizer") or {}).get("normalizers", [])]
@@ -68,6 +73,9 @@ class Encoder:
                                     for t in spec["added_tokens"]))
         if self.by_word:
             self.special = [t["content"] for t in spec["added_tokens"]]
+            # Plain parts are lower-cased and cut already, so the normaliser and the split pattern would only take time.
+            cut = {**spec["pre_tokenizer"], "pretokenizers": [{"type": "WhitespaceSplit"}, *steps[1:]]}
+            self.parts = _tokenizer(json.dumps({**spec, "normalizer": None, "pre_tokenizer": cut, "added_tokens": []}))
             self.ends = np.zeros(1 << self.bits, bool)
             self.ends[[i for token, i in spec["model"]["vocab"].items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
@@ -76,33 +84,41 @@ class Encoder:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, _ID).tobytes() for x in found]
 
+    def part_ids(self, plain: list[str]) -> np.ndarray:
+        """Ids of plain word parts, end to end."""
+        return np.array(self.parts.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, _ID)
+
     def _plain(self, text: str) -> bool:
         return bool(_PLAIN.fullmatch(text)) and not any(s in text for s in self.special)
 
     def _cut(self, text: str, other: set[str]) -> list[str]:
-        """Parts that together have the text's ids. A word with other characters is one part
-        and goes to ``other``, too."""
+        """Words that together have the text's ids. One with other characters goes to ``other``, too."""
         if self._plain(text):
-            return _PARTS.findall(text.lower())
+            return text.lower().split()
         parts = []
         for word in text.replace("\n", " ").split(" "):
             if self._plain(word):
-                parts += _PARTS.findall(word.lower())
+                parts += word.lower().split()
             else:
+                word = "\n" + word  # a lower-cased word may look like a special token, but has no line break
                 parts.append(word)
                 other.add(word)
         return parts
 
     def _learn(self, plain: list[str], other: list[str]) -> None:
         self.known.update(zip(other, self._whole(other)))
-        for i in range(0, len(plain), 256):
-            some = plain[i:i + 256]
-            ids = np.frombuffer(self._whole([" ".join(some)])[0], _ID)
+        several = [(word, _PARTS.findall(word)) for word in plain if not word.isalpha()]
+        parts = {p for _, cut in several for p in cut}.union(filter(str.isalpha, plain))
+        new = [p for p in parts if p not in self.known]
+        for i in range(0, len(new), 2048):
+            some = new[i:i + 2048]
+            ids = self.part_ids(some)
             ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             if len(ends) != len(some):
                 raise ValueError("the vocabulary does not end every word part with its suffix")
             raw = ids.tobytes()
             self.known.update(zip(some, [raw[a:b] for a, b in zip([0, *ends], ends)]))
+        self.known.update([(word, b"".join([self.known[p] for p in cut])) for word, cut in several])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:

@@ -57,7 +57,8 @@ class WaveletMatrix:
         for shift in range(bits - 1, -1, -1):
             ones = numbers & numbers.dtype.type(1 << shift) != 0
             planes.append(BitPlane(np.packbits(ones), len(numbers)))
-            numbers = np.concatenate([numbers[~ones], numbers[ones]])
+            # Taking by position is several times as fast as by a mask.
+            numbers = np.concatenate([numbers.take(np.flatnonzero(~ones)), numbers.take(np.flatnonzero(ones))])
         return cls(planes, len(numbers))
 
     def numbers(self) -> np.ndarray:
@@ -66,8 +67,8 @@ class WaveletMatrix:
         for shift, plane in enumerate(reversed(self.planes)):
             ones = plane.bits()
             above = np.empty_like(out)
-            above[~ones] = out[:plane.zeros]
-            above[ones] = out[plane.zeros:] | out.dtype.type(1 << shift)
+            above[np.flatnonzero(~ones)] = out[:plane.zeros]
+            above[np.flatnonzero(ones)] = out[plane.zeros:] | out.dtype.type(1 << shift)
             out = above
         return out
 

@@ -34,6 +34,17 @@ def test_encoder_gives_the_ids_of_the_library(text):
     assert ENCODER.encode([text])[0].tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_word_parts_have_the_ids_of_the_library():
+    parts = ["hello", "'s", "élan", "7", "<|", "...", "–", "overfitting", "'", "ß"]
+    assert ENCODER.part_ids(parts).tolist() == [i for p in parts for i in LIBRARY.encode(p, add_special_tokens=False).ids]
+
+
+def test_upper_case_letters_make_no_special_token():
+    text = "<|endoftext|> <|ENDOFTEXT|> don't, DON'T!"
+    for each in (text, text.upper(), text):
+        assert ENCODER.encode([each])[0].tolist() == LIBRARY.encode(each, add_special_tokens=False).ids
+
+
 def test_round_trip_through_shards(spark, documents):
     texts = {5: "It's a dog<|endoftext|>", 1: None, 9: "", 3: "the the cat " * 4000, 2: "x" * 50_000, -4: "The end."}
     docs = documents(list(texts.items())).withColumnRenamed("text", "body")
